@@ -201,6 +201,7 @@ def assign_sessions(
         F.col("user_id").alias("_su"),
         "start_ms",
         "end_ms",
+        "total_clicks",
         F.explode(
             F.sequence(
                 _bucket_of(F.col("start_ms"), width).cast("bigint"),
@@ -216,3 +217,32 @@ def assign_sessions(
         & (F.col(time_col) < F.col("end_ms"))
     )
     return ev.join(spans, cond, "inner").drop("_su", "_bucket")
+
+
+def apply_to_sessions(
+    events: DataFrame,
+    sessions: DataFrame,
+    fn,
+    settings: SessionSettings = SessionSettings(),
+) -> DataFrame:
+    """Run a per-session function over each session's ordered event list.
+
+    ``fn`` receives the session's events as an array column of
+    ``struct(timestamp_ms, partition, offset, url)`` sorted in that order and
+    returns a dict of output name to Column (built from Spark's array
+    functions, so it runs JVM-side).  Output: the session's user, bounds and
+    count, plus ``fn``'s columns.  The list of one session is one row, so it
+    grows with that session's length.
+    """
+    tagged = assign_sessions(events, sessions, settings)
+    grouped = tagged.groupBy("user_id", "start_ms", "end_ms", "total_clicks").agg(
+        F.sort_array(F.collect_list(F.struct("timestamp_ms", "partition", "offset", "url"))).alias("_events")
+    )
+    extra = fn(F.col("_events"))
+    return grouped.select(
+        "user_id",
+        F.timestamp_millis("start_ms").alias("session_start_time"),
+        F.timestamp_millis("end_ms").alias("session_end_time"),
+        "total_clicks",
+        *[col.alias(name) for name, col in extra.items()],
+    )

@@ -85,3 +85,22 @@ DELIVERY_SCHEMA = T.StructType(
 
 # Reasons a record is refused, in the order they are tested.
 REJECT_REASONS = ("null_value", "field_count", "bad_timestamp", "timestamp_range")
+
+# Sessions with their bounds, and with their duration.
+SESSION_WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("session_start_time", T.TimestampType()),
+        T.StructField("session_end_time", T.TimestampType()),
+        T.StructField("total_clicks", T.LongType()),
+    ]
+)
+SESSION_DURATION_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("session_start_time", T.TimestampType()),
+        T.StructField("session_end_time", T.TimestampType()),
+        T.StructField("duration_ms", T.LongType()),
+        T.StructField("total_clicks", T.LongType()),
+    ]
+)
