@@ -47,10 +47,10 @@ def decode_utf8(value: Column) -> Column:
 def split_fields(text: Column) -> Column:
     """Split on every comma after dropping trailing empty fields.
 
-    ``\\z`` (not ``$``) anchors at the very end, so a trailing line break keeps
-    the field before it.
+    Only commas at the very end are dropped, so a trailing line break is a
+    field of its own: ``a,1,/x,\\n`` has four fields.
     """
-    return F.split(F.regexp_replace(text, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(text, F.lit(",")), ",", -1)
 
 
 def trim_field(field: Column) -> Column:

@@ -47,8 +47,8 @@ def classify_records(records: DataFrame) -> DataFrame:
     )
     fields = F.col("_fields")
     staged = staged.withColumn("_ms", parse_epoch_ms(trim_field(F.get(fields, 1))))
-    reason = reject_reason(F.col("value"), fields, F.col("_ms"))
-    good = reason.isNull()
+    staged = staged.withColumn("reject_reason", reject_reason(F.col("value"), fields, F.col("_ms")))
+    good = F.col("reject_reason").isNull()
     return staged.select(
         *[c for c in records.columns],
         "raw",
@@ -56,18 +56,31 @@ def classify_records(records: DataFrame) -> DataFrame:
         F.when(good, F.col("_ms")).alias("timestamp_ms"),
         F.when(good, trim_field(F.get(fields, 2))).alias("url"),
         F.when(good, F.timestamp_millis(F.col("_ms"))).alias("event_time"),
-        reason.alias("reject_reason"),
+        "reject_reason",
     )
 
 
+def _rows_where(frame: DataFrame, condition: Column, columns: tuple[str, ...]) -> DataFrame:
+    """Rows meeting ``condition``, as a generator of zero or one row per input row.
+
+    A plain filter here would be pushed below the decoding projection with
+    the decoding expressions inlined into it (and filters get no common
+    subexpression elimination), running the decoder several times per
+    record.  A generator is not pushed through, so each record is decoded
+    once.
+    """
+    one_row = F.array(F.struct(*[F.col(c) for c in columns]))
+    return frame.select(F.inline(F.when(condition, one_row)))
+
+
 def valid_events(classified: DataFrame) -> DataFrame:
     """The good records of a classified frame as typed events (copies kept)."""
-    return classified.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
+    return _rows_where(classified, F.col("reject_reason").isNull(), EVENT_COLUMNS)
 
 
 def refused_records(classified: DataFrame) -> DataFrame:
     """The refused records of a classified frame with their reasons (copies kept)."""
-    return classified.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
+    return _rows_where(classified, F.col("reject_reason").isNotNull(), REJECT_COLUMNS)
 
 
 def parse_events(records: DataFrame) -> DataFrame:
