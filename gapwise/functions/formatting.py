@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def utc_wall_time(epoch_ms: Column) -> Column:
     """Epoch milliseconds as UTC wall-clock time without a zone.
@@ -14,7 +12,8 @@ def utc_wall_time(epoch_ms: Column) -> Column:
     Built by adding milliseconds to the epoch as TIMESTAMP_NTZ, so the session
     time zone plays no part.
     """
-    return F.timestamp_add("MILLISECOND", epoch_ms, _EPOCH_NTZ)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", epoch_ms, epoch)
 
 
 def epoch_ms(ts: Column) -> Column:
