@@ -251,8 +251,12 @@ def repaired_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedded_database(spark: SparkSession, name: str) -> jdbc.JdbcTarget:
     """A fresh in-process Derby database (no server) holding a session results table."""
     url = f"jdbc:derby:memory:{name}_{os.urandom(4).hex()};create=true"
-    target = jdbc.JdbcTarget(url=url, table="session_results",
-                             properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    target = jdbc.JdbcTarget(
+        url=url,
+        table="session_results",
+        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+        staging_string_type="VARCHAR(32672)",
+    )
     jdbc.execute(spark, target, [jdbc.session_results_ddl(target.table)])
     return target
 

@@ -40,6 +40,9 @@ class JdbcTarget:
     table: str
     properties: dict[str, str] = field(default_factory=dict)
     dialect: str = "standard"  # "standard" (MERGE) or "postgresql" (ON CONFLICT)
+    # Column type for text in staging tables, where the database's default
+    # text type cannot be compared with the target's key columns.
+    staging_string_type: str | None = None
 
 
 def quote(name: str) -> str:
@@ -84,16 +87,23 @@ def is_integrity_error(exc: BaseException) -> bool:
 
 
 def _write_staging(rows: DataFrame, target: JdbcTarget, staging: str, retries: int) -> None:
+    options = dict(
+        url=target.url,
+        dbtable=staging,
+        batchsize=str(JDBC_BATCH_ROWS),
+        isolationLevel="READ_COMMITTED",
+        **target.properties,
+    )
+    if target.staging_string_type:
+        text_cols = [f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]
+        if text_cols:
+            options["createTableColumnTypes"] = ", ".join(
+                f"`{c}` {target.staging_string_type}" for c in text_cols
+            )
     attempt = 0
     while True:
         try:
-            rows.write.format("jdbc").mode("overwrite").options(
-                url=target.url,
-                dbtable=staging,
-                batchsize=str(JDBC_BATCH_ROWS),
-                isolationLevel="READ_COMMITTED",
-                **target.properties,
-            ).save()
+            rows.write.format("jdbc").mode("overwrite").options(**options).save()
             return
         except Exception as exc:
             attempt += 1

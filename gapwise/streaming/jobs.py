@@ -81,6 +81,7 @@ class SessionStreamJob:
     settings: SessionSettings = field(default_factory=SessionSettings)
     trigger_interval: str = JDBC_FLUSH_INTERVAL
     available_now: bool = False  # one pass over what is there, then stop
+    dedupe_records: bool = True  # drop re-exported copies (file replays)
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def _write_results(self, rows: DataFrame, batch_id: int) -> None:
@@ -123,7 +124,8 @@ class SessionStreamJob:
 
     def start(self) -> list[StreamingQuery]:
         decoded = decode_stream(self.records)
-        emitted = closed_sessions(watermarked_events(decoded.events, self.settings), self.settings)
+        events = watermarked_events(decoded.events, self.settings, dedupe=self.dedupe_records)
+        emitted = closed_sessions(events, self.settings)
         sessions_q = self._trigger(
             emitted.writeStream.outputMode("append")
             .foreachBatch(self._sink_sessions)

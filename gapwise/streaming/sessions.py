@@ -59,17 +59,27 @@ def decode_stream(records: DataFrame) -> DecodedStream:
     return DecodedStream(valid_events(classified), refused_records(classified))
 
 
-def watermarked_events(events: DataFrame, settings: SessionSettings = SessionSettings()) -> DataFrame:
-    """Events with the stream clock, a watermark, and record copies dropped.
-
-    Copies of a record carry the same event time, so they meet within the
-    watermark delay and are dropped by ``dropDuplicatesWithinWatermark``,
-    whose state is purged as the watermark moves on.
+def watermarked_events(
+    events: DataFrame, settings: SessionSettings = SessionSettings(), *, dedupe: bool = True
+) -> DataFrame:
+    """Events with the stream clock and a watermark; optionally copies dropped.
+
+    Copies of a record (the same topic, partition and offset, as overlapping
+    file exports repeat them) carry the same event time, so they meet within
+    the watermark delay and ``dropDuplicatesWithinWatermark`` drops them,
+    its state purged as the watermark moves on.  That operator treats an
+    event as late once its time is behind the watermark, one gap earlier than
+    the session window would; a stream can hold only one watermark, so with
+    ``dedupe`` an event later than the delay is dropped even if its own
+    window is still open.  A Kafka source never delivers an offset twice
+    (restarts resume from the checkpoint), so it can run with ``dedupe=False``
+    and keep the session window's own lateness rule.
     """
     timed = events.withColumn("_clock", event_clock(F.col("timestamp_ms")))
-    return timed.withWatermark("_clock", settings.delay_interval).dropDuplicatesWithinWatermark(
-        list(RECORD_ID)
-    )
+    timed = timed.withWatermark("_clock", settings.delay_interval)
+    if dedupe:
+        timed = timed.dropDuplicatesWithinWatermark(list(RECORD_ID))
+    return timed
 
 
 def closed_sessions(events: DataFrame, settings: SessionSettings = SessionSettings()) -> DataFrame:
