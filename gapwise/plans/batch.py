@@ -147,7 +147,11 @@ def session_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.apply_to_sessions(
         events,
         sessions,
-        lambda evs: {"events": F.transform(evs, lambda e: F.struct(e["timestamp_ms"], e["url"]))},
+        lambda evs: {
+            "events": F.transform(
+                evs, lambda e: F.struct(e["timestamp_ms"].alias("timestamp_ms"), e["url"].alias("url"))
+            )
+        },
         FIVE_SECONDS,
     )
 
