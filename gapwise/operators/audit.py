@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwise.config import DEFAULT_ARRIVAL_BLOCK_MS, SessionSettings
-from gapwise.operators.decode import RECORD_ID, classify_records, valid_events
+from gapwise.operators.decode import EVENT_COLUMNS, RECORD_ID, classify_records, rows_where
+
+
+def valid_with_broker_time(records: DataFrame) -> DataFrame:
+    """Valid events with the broker timestamp (copies kept)."""
+    with_broker = EVENT_COLUMNS + ("timestamp",)
+    return rows_where(classify_records(records), F.col("reject_reason").isNull(), with_broker)
 
 
 def distinct_valid_events(records: DataFrame) -> DataFrame:
     """Valid events with the broker timestamp, one row per distinct record."""
-    classified = classify_records(records)
-    good = classified.where(F.col("reject_reason").isNull())
-    return good.select(
-        "topic", "partition", "offset", "user_id", "timestamp_ms", "url", "event_time", "timestamp"
-    ).dropDuplicates(list(RECORD_ID))
+    return valid_with_broker_time(records).dropDuplicates(list(RECORD_ID))
 
 
 def event_time_view(records: DataFrame) -> DataFrame:
@@ -76,18 +78,21 @@ def late_event_audit(
     prefix max over the per-block maxima (one row per block), joined back.
     """
     delay, gap = settings.watermark_delay_ms, settings.gap_ms
-    events = distinct_valid_events(records).select(
+    good = valid_with_broker_time(records)
+    arrival = F.unix_micros(F.col("timestamp"))
+    block_us = block_ms * 1000
+    events = good.select(
         "topic",
         "partition",
         "offset",
         "user_id",
         "timestamp_ms",
-        F.unix_micros(F.col("timestamp")).alias("_arrival"),
-    )
-    block_us = block_ms * 1000
-    events = events.withColumn(
-        "_block", ((F.col("_arrival") - F.pmod(F.col("_arrival"), F.lit(block_us))) / F.lit(block_us)).cast("bigint")
+        arrival.alias("_arrival"),
+        ((arrival - F.pmod(arrival, F.lit(block_us))) / F.lit(block_us)).cast("bigint").alias("_block"),
     )
+    # Copies of a record share its broker time and so its block: one exchange
+    # on the block serves the de-duplication, the window and the block maxima.
+    events = events.repartition("_block").distinct()
     in_block = Window.partitionBy("_block").orderBy("_arrival", "partition", "offset")
     events = events.withColumn(
         "_prev_in_block", F.max("timestamp_ms").over(in_block.rowsBetween(Window.unboundedPreceding, -1))

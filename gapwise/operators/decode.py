@@ -60,7 +60,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _rows_where(frame: DataFrame, condition: Column, columns: tuple[str, ...]) -> DataFrame:
+def rows_where(frame: DataFrame, condition: Column, columns: tuple[str, ...]) -> DataFrame:
     """Rows meeting ``condition``, as a generator of zero or one row per input row.
 
     A plain filter here would be pushed below the decoding projection with
@@ -75,12 +75,12 @@ def _rows_where(frame: DataFrame, condition: Column, columns: tuple[str, ...]) -
 
 def valid_events(classified: DataFrame) -> DataFrame:
     """The good records of a classified frame as typed events (copies kept)."""
-    return _rows_where(classified, F.col("reject_reason").isNull(), EVENT_COLUMNS)
+    return rows_where(classified, F.col("reject_reason").isNull(), EVENT_COLUMNS)
 
 
 def refused_records(classified: DataFrame) -> DataFrame:
     """The refused records of a classified frame with their reasons (copies kept)."""
-    return _rows_where(classified, F.col("reject_reason").isNotNull(), REJECT_COLUMNS)
+    return rows_where(classified, F.col("reject_reason").isNotNull(), REJECT_COLUMNS)
 
 
 def parse_events(records: DataFrame) -> DataFrame:

@@ -44,24 +44,43 @@ class ParquetTable:
     def _versions_dir(self) -> str:
         return f"{self.path}/versions"
 
-    def _version_rows(self) -> list:
+    # -- metadata: small files handled on the driver through Hadoop's FileSystem
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self._versions_dir)
+        return jvm, root.getFileSystem(conf), root
+
+    def _latest(self) -> tuple[int, list[str]]:
+        jvm, fs, root = self._fs()
+        if not fs.exists(root):
+            return 0, []
+        numbers = [
+            int(st.getPath().getName()[2:-4])
+            for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("v-") and st.getPath().getName().endswith(".txt")
+        ]
+        if not numbers:
+            return 0, []
+        latest = max(numbers)
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, f"v-{latest:09d}.txt"))
         try:
-            listing = self.spark.read.schema("segment STRING, version BIGINT").json(self._versions_dir)
-        except Exception:
-            return []
-        latest = listing.agg(F.max("version")).first()[0]
-        if latest is None:
-            return []
-        return [latest, [r.segment for r in listing.where(F.col("version") == latest).collect()]]
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            names, line = [], reader.readLine()
+            while line is not None:
+                if line:
+                    names.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return latest, names
 
     def version(self) -> int:
         """Number of the current version; 0 for a new, empty table."""
-        rows = self._version_rows()
-        return rows[0] if rows else 0
+        return self._latest()[0]
 
     def segments(self) -> list[str]:
-        rows = self._version_rows()
-        return [s for s in rows[1] if s] if rows else []
+        return self._latest()[1]
 
     # -- reading --------------------------------------------------------------
     def _read_segments(self, segments: Sequence[str]) -> DataFrame:
@@ -83,11 +102,24 @@ class ParquetTable:
         return name
 
     def _commit(self, segments: Sequence[str]) -> int:
+        """Publish a new version listing ``segments``.
+
+        The listing is written to a temporary file and renamed into place;
+        the rename fails if another writer took the number first.
+        """
+        jvm, fs, root = self._fs()
         number = self.version() + 1
-        listing = [(s,) for s in segments] or [("",)]
-        self.spark.createDataFrame(listing, "segment STRING").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self._versions_dir}/version={number}")
+        fs.mkdirs(root)
+        tmp = jvm.org.apache.hadoop.fs.Path(root, f"_tmp-{uuid.uuid4().hex}")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray("".join(f"{s}\n" for s in segments).encode("utf-8")))
+        finally:
+            out.close()
+        final = jvm.org.apache.hadoop.fs.Path(root, f"v-{number:09d}.txt")
+        if not fs.rename(tmp, final):
+            fs.delete(tmp, False)
+            raise RuntimeError(f"version {number} of {self.path} was committed concurrently")
         return number
 
     def replace(self, rows: DataFrame) -> int:
