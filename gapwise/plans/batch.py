@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import os
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,19 @@ from gapwise.sinks.tables import ParquetTable
 from gapwise.sources.tables import jdbc_time_bounds, read_jdbc_table
 
 FIVE_SECONDS = SessionSettings()
+
+
+@contextmanager
+def reused(frame: DataFrame):
+    """Keep a frame that several writes read (spilling to disk if needed).
+
+    Lineage is kept, so blocks lost with an executor are recomputed.
+    """
+    kept = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
 THIRTY_MINUTES = SessionSettings(gap_ms=30 * 60 * 1000)
 SIX_HOURS = SessionSettings(gap_ms=6 * 60 * 60 * 1000)
 
@@ -191,10 +207,11 @@ def batch_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine.replace(decode.refused_records(classified).dropDuplicates(list(decode.RECORD_ID)))
     events = decode.valid_events(classified)
     rows = S.session_results(S.sessionize(events, FIVE_SECONDS, distinct_by=decode.RECORD_ID))
-    accepted, aside = merge.split_refused(rows)
-    aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
     table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
-    table.replace(accepted)
+    with reused(rows) as kept:
+        accepted, aside = merge.split_refused(kept)
+        aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
+        table.replace(accepted)
     return table.read()
 
 
@@ -203,9 +220,10 @@ def merged_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "upsert-sessions")
     table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
     table.replace(inputs.stored_sessions(spark, data_dir))
-    accepted, aside = merge.split_refused(session_result_rows(spark, data_dir))
-    aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
-    table.upsert(accepted)
+    with reused(session_result_rows(spark, data_dir)) as rows:
+        accepted, aside = merge.split_refused(rows)
+        aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
+        table.upsert(accepted)
     return table.read()
 
 
@@ -214,9 +232,10 @@ def merged_aggregated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "upsert-counts")
     table = ParquetTable(spark, os.path.join(run, "aggregated_counts"), AGGREGATED_COUNT_SCHEMA, AGGREGATED_COUNT_KEY)
     table.replace(inputs.stored_counts(spark, data_dir))
-    accepted, aside = merge.split_refused(aggregated_count_rows(spark, data_dir), "group_key")
-    aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
-    table.upsert(accepted)
+    with reused(aggregated_count_rows(spark, data_dir)) as rows:
+        accepted, aside = merge.split_refused(rows, "group_key")
+        aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
+        table.upsert(accepted)
     return table.read()
 
 
@@ -226,9 +245,10 @@ def applied_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
     table.replace(inputs.stored_sessions(spark, data_dir))
     latest = merge.latest_deliveries(inputs.session_deliveries(spark, data_dir))
-    accepted, aside = merge.split_refused(latest.select(*SESSION_RESULT_SCHEMA.fieldNames()))
-    aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
-    table.upsert(accepted)
+    with reused(latest.select(*SESSION_RESULT_SCHEMA.fieldNames())) as rows:
+        accepted, aside = merge.split_refused(rows)
+        aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
+        table.upsert(accepted)
     return table.read()
 
 
@@ -243,11 +263,11 @@ def repaired_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.activity_records(spark, data_dir)
     events = decode.valid_events(decode.classify_records(records))
     rows = S.session_results(S.sessionize(events, FIVE_SECONDS, distinct_by=decode.RECORD_ID))
-    accepted, aside = merge.split_refused(rows)
-    aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
-    repaired = merge.repair_sessions(inputs.stored_sessions(spark, data_dir), events, accepted)
     table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
-    table.replace(repaired)
+    with reused(rows) as kept:
+        accepted, aside = merge.split_refused(kept)
+        aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
+        table.replace(merge.repair_sessions(inputs.stored_sessions(spark, data_dir), events, accepted))
     return table.read()
 
 
