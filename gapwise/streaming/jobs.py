@@ -99,11 +99,13 @@ class SessionStreamJob:
     def _sink_sessions(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.shape.project(batch).persist()
         try:
+            if rows.isEmpty():
+                return
             if self.console and self.shape is SESSION_RESULTS:
                 print_on_executors(format_sessions(rows))
             if self.shape.id_column is not None:
                 accepted, refused = split_refused(rows, self.shape.id_column)
-                if self.set_aside is not None:
+                if self.set_aside is not None and not refused.isEmpty():
                     self.set_aside.insert_new(refused, tag=f"aside-{batch_id}")
             else:
                 accepted = rows
@@ -114,8 +116,12 @@ class SessionStreamJob:
     def _sink_quarantine(self, batch: DataFrame, batch_id: int) -> None:
         if self.quarantine is None:
             return
-        rows = batch.dropDuplicates(["topic", "partition", "offset"])
-        self.quarantine.insert_new(rows, tag=f"quarantine-{batch_id}")
+        rows = batch.dropDuplicates(["topic", "partition", "offset"]).persist()
+        try:
+            if not rows.isEmpty():
+                self.quarantine.insert_new(rows, tag=f"quarantine-{batch_id}")
+        finally:
+            rows.unpersist()
 
     def _trigger(self, writer):
         if self.available_now:
