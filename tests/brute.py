@@ -1,6 +1,6 @@
 """Plain-Python statements of the record and session rules, for checking.
 
-These work row by row on small inputs and serve only as references for the
+These work row by row on small inputs and serve only to check the
 Spark jobs.
 """
 
