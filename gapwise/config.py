@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -59,24 +59,19 @@ class SessionSettings:
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder for checkpoints and written tables.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when the session does
-    not name one (a local run or a test) is a fresh local folder created and
-    registered as the checkpoint folder.
+    The folder comes from ``spark.checkpoint.dir``.  A local session that names
+    none gets a fresh folder on this machine; on a cluster that would hide
+    written tables from the executors, so there a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="gapwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gapwise-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one run of one job."""
-    root = shared_dir(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a fresh folder under the shared folder for one run of one job."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
