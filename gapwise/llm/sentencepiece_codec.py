@@ -34,7 +34,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 ROUND_CHARS = 200
 
 # Words whose ids a task remembers before it starts afresh.
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_WORDS = 300_000
 
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*")
@@ -299,7 +299,8 @@ def add_decoded_text(frame: DataFrame, model_path: str, *, ids: str = "piece_ids
     def run(batches):
         for batch in batches:
             for part in slices(batch, ids):
-                column = [None if x is None else decode_ids(table.value, x) for x in part.column(ids).to_pylist()]
+                # One row's ids at a time become Python numbers, which take much more memory than the column.
+                column = [decode_ids(table.value, x.values.to_numpy().tolist()) if x.is_valid else None for x in part.column(ids)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(column, pa.string())], names=schema.names)
 
     return kept.mapInArrow(run, schema)
