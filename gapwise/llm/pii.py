@@ -284,14 +284,16 @@ def added_spans(field: SpanField, text: str, ruled: list[Span]) -> list[Span]:
 
 
 def train_field(docs: DataFrame, *, text: str = "text", max_rows: int = TRAINING_ROWS) -> SpanField:
-    """Learn from at most ``max_rows`` rows, those with the smallest text hash that hold a digit or an @.
+    """Learn from at most ``max_rows`` distinct texts, those with the smallest hashes that hold a digit or an @.
 
-    Without such rows the field is empty and adds nothing.
+    Hashes are compared first, so that only the chosen texts reach the driver.
+    Without such texts the field is empty and adds nothing.
     """
-    marked = docs.select(F.col(text).alias("text")).where(F.col(text).rlike("[0-9@]"))
-    rows = marked.orderBy(F.xxhash64("text"), "text").limit(max_rows).collect()
+    marked = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where(F.col("text").rlike("[0-9@]"))
+    last = marked.select("hash").distinct().orderBy("hash").limit(max_rows).agg(F.max("hash")).first()[0]
+    rows = marked.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
     field = SpanField()
-    field.fit(training_examples(dict.fromkeys(r.text for r in rows)))
+    field.fit(training_examples(r.text for r in rows))
     return field
 
 
