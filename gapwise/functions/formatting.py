@@ -31,9 +31,9 @@ def start_time_text(start_ms: Column) -> Column:
 
     At least one fraction digit stays, so whole seconds print as ``.0``.
     """
-    wall = utc_wall_time(start_ms)
-    fraction = F.regexp_replace(F.date_format(wall, "SSS"), r"0{1,2}\z", "")
-    return F.concat(F.date_format(wall, "yyyy-MM-dd HH:mm:ss"), F.lit("."), fraction)
+    # The text form of a time without a zone has no trailing zeros and needs no zone.
+    text = utc_wall_time(start_ms).cast("string")
+    return F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit(".0")))
 
 
 def session_result_line(user_id: Column, total_clicks: Column, start_ms: Column) -> Column:

@@ -24,6 +24,7 @@ from gapwise.plans import inputs
 from gapwise.schemas import (
     AGGREGATED_COUNT_KEY,
     AGGREGATED_COUNT_SCHEMA,
+    RECORD_SCHEMA,
     REJECT_SCHEMA,
     SESSION_RESULT_KEY,
     SESSION_RESULT_SCHEMA,
@@ -32,6 +33,7 @@ from gapwise.sinks import jdbc
 from gapwise.sinks.console import format_sessions as render_lines
 from gapwise.sinks.console import print_on_executors
 from gapwise.sinks.tables import ParquetTable
+from gapwise.sinks.topic import as_exported_records
 from gapwise.sources.tables import jdbc_time_bounds, read_jdbc_table
 
 FIVE_SECONDS = SessionSettings()
@@ -66,8 +68,10 @@ def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refused_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed activity records with the reason each was refused."""
-    return decode.rejected_records(inputs.activity_records(spark, data_dir))
+    """Write malformed activity records to a quarantine, with the reason, and read it back."""
+    table = ParquetTable(spark, f"{new_run_dir(spark, 'refused')}/quarantine", REJECT_SCHEMA, decode.RECORD_ID)
+    table.replace(decode.rejected_records(inputs.activity_records(spark, data_dir)))
+    return table.read()
 
 
 def refusals_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +98,12 @@ def publish_typed_events(spark: SparkSession, data_dir: str, target_dir: str | N
     """Publish typed events as keyed records to a folder; returns what was published.
 
     The write is one Spark job whose commit makes all files visible at once.
-    To publish to Kafka instead, write the same frame with
-    ``format("kafka")`` and the topic's options.
+    Each record gets its place in a topic partition, so the folder can be read
+    like an exported topic.  ``gapwise.sinks.topic`` publishes to Kafka.
     """
     target = target_dir or os.path.join(new_run_dir(spark, "published"), "records")
-    encoded_typed_events(spark, data_dir).write.mode("overwrite").parquet(target)
-    return spark.read.schema("key BINARY, value BINARY").parquet(target)
+    as_exported_records(encoded_typed_events(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.schema(RECORD_SCHEMA).parquet(target).select("key", "value")
 
 
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,8 +292,10 @@ def embedded_database(spark: SparkSession, name: str) -> jdbc.JdbcTarget:
 def jdbc_appended_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain-insert session results into an empty JDBC results table, read back."""
     target = embedded_database(spark, "append")
-    accepted, _aside = merge.split_refused(session_result_rows(spark, data_dir))
-    jdbc.append(accepted, target)
+    with reused(session_result_rows(spark, data_dir)) as rows:
+        accepted, aside = merge.split_refused(rows)
+        aside.write.parquet(f"{new_run_dir(spark, 'jdbc-append')}/set_aside")
+        jdbc.append(accepted, target)
     return read_jdbc_table(spark, target.url, target.table, properties=target.properties).select(
         *SESSION_RESULT_SCHEMA.fieldNames()
     )

@@ -161,11 +161,15 @@ def upsert(
         execute(spark, target, [f"DROP TABLE {staging}"])
 
 
-def session_results_ddl(table: str = "session_results") -> str:
-    """DDL of the session results table: ids up to 255 characters, key (user, start)."""
+def session_results_ddl(table: str = "session_results", *, time_type: str = "TIMESTAMP") -> str:
+    """DDL of the session results table: ids up to 255 characters, key (user, start).
+
+    The start is an instant: give ``TIMESTAMP WITH TIME ZONE`` as ``time_type``
+    to a database that has it, such as PostgreSQL.
+    """
     return (
         f'CREATE TABLE {table} ("user_id" VARCHAR(255) NOT NULL, "total_clicks" BIGINT, '
-        '"session_start_time" TIMESTAMP NOT NULL, PRIMARY KEY ("user_id", "session_start_time"))'
+        f'"session_start_time" {time_type} NOT NULL, PRIMARY KEY ("user_id", "session_start_time"))'
     )
 
 

@@ -101,14 +101,15 @@ class ParquetTable:
         )
         return name
 
-    def _commit(self, segments: Sequence[str]) -> int:
-        """Publish a new version listing ``segments``.
+    def _commit(self, segments: Sequence[str], base: int) -> int:
+        """Publish the version after ``base``, the one that the writer read.
 
-        The listing is written to a temporary file and renamed into place;
-        the rename fails if another writer took the number first.
+        The listing is written to a temporary file and renamed into place.  If
+        another writer has committed since ``base`` was read, this one raises
+        instead of undoing that writer's rows.
         """
         jvm, fs, root = self._fs()
-        number = self.version() + 1
+        number = base + 1
         fs.mkdirs(root)
         tmp = jvm.org.apache.hadoop.fs.Path(root, f"_tmp-{uuid.uuid4().hex}")
         out = fs.create(tmp, False)
@@ -117,14 +118,15 @@ class ParquetTable:
         finally:
             out.close()
         final = jvm.org.apache.hadoop.fs.Path(root, f"v-{number:09d}.txt")
-        if not fs.rename(tmp, final):
+        if fs.exists(final) or not fs.rename(tmp, final):
             fs.delete(tmp, False)
             raise RuntimeError(f"version {number} of {self.path} was committed concurrently")
         return number
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table."""
-        return self._commit([self._write_segment(rows)])
+        base = self.version()
+        return self._commit([self._write_segment(rows)], base)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Plain insert: fails, writing nothing, if any key exists or repeats.
@@ -132,16 +134,16 @@ class ParquetTable:
         With a ``tag`` (e.g. a stream's micro-batch id) a repeated insert of
         the same tag is skipped, so a replayed micro-batch is written once.
         """
-        segments = self.segments()
+        base, segments = self._latest()
         if tag is not None and f"t{tag}" in segments:
-            return self.version()
+            return base
         current = self._read_segments(segments)
         keys = rows.select(*self.key)
         repeated = keys.groupBy(*self.key).count().where(F.col("count") > 1).limit(1).count()
         clash = current.select(*self.key).join(keys, self.key, "left_semi").limit(1).count()
         if repeated or clash:
             raise DuplicateKeyError(f"duplicate key {self.key} in insert into {self.path}")
-        return self._commit(segments + [self._write_segment(rows, tag)])
+        return self._commit(segments + [self._write_segment(rows, tag)], base)
 
     def insert_new(self, rows: DataFrame, tag: str | None = None) -> int:
         """Insert only rows whose key the table does not hold yet.
@@ -149,11 +151,11 @@ class ParquetTable:
         ``rows`` must hold one row per key.  Inserting the same rows again
         changes nothing, so a replayed micro-batch is harmless.
         """
-        segments = self.segments()
+        base, segments = self._latest()
         if tag is not None and f"t{tag}" in segments:
-            return self.version()
+            return base
         fresh = rows.join(self._read_segments(segments).select(*self.key), self.key, "left_anti")
-        return self._commit(segments + [self._write_segment(fresh, tag)])
+        return self._commit(segments + [self._write_segment(fresh, tag)], base)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert new keys and overwrite existing ones; ``rows`` has one row per key.
@@ -161,9 +163,9 @@ class ParquetTable:
         Only segments that hold one of the keys are rewritten.  Upserting the
         same rows again yields the same table.
         """
-        segments = self.segments()
+        base, segments = self._latest()
         if not segments:
-            return self._commit([self._write_segment(rows)])
+            return self._commit([self._write_segment(rows)], base)
         stored = self.spark.read.schema(self.schema).parquet(self._segments_dir).where(
             F.col("seg").isin(segments)
         )
@@ -178,8 +180,9 @@ class ParquetTable:
         kept = self._read_segments(touched).join(rows.select(*self.key), self.key, "left_anti")
         merged = kept.unionByName(rows.select(*self.schema.fieldNames()))
         untouched = [s for s in segments if s not in touched]
-        return self._commit(untouched + [self._write_segment(merged)])
+        return self._commit(untouched + [self._write_segment(merged)], base)
 
     def compact(self) -> int:
         """Rewrite all segments as one."""
-        return self.replace(self.read())
+        base, segments = self._latest()
+        return self._commit([self._write_segment(self._read_segments(segments))], base)

@@ -77,5 +77,10 @@ def read_record_stream(
 
 
 def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
-    """The activity topic as a stream from Spark's Kafka source."""
-    return spark.readStream.format("kafka").options(**options).load()
+    """The activity topic as a stream from Spark's Kafka source, with the declared column names."""
+    return declared_columns(spark.readStream.format("kafka").options(**options).load())
+
+
+def declared_columns(records: DataFrame) -> DataFrame:
+    """Kafka's columns under the names of the record schema."""
+    return records.withColumnRenamed("timestampType", "timestamp_type")

@@ -3,7 +3,7 @@
 ``SessionStreamJob`` wires one record stream into two streaming queries that
 share the same checkpoint folder:
 
-* the session query: watermark, de-duplication and session windows, then a
+* the session query: watermark and session windows, then a
   ``foreachBatch`` sink that projects each micro-batch of emitted sessions
   (session results, aggregated counts, durations or bare windows), prints the
   console lines, sets aside rows the table refuses (ids over 255 characters)
@@ -19,25 +19,25 @@ Parquet table in the shared folder or a JDBC table.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gapwise.config import JDBC_FLUSH_INTERVAL, SessionSettings
+from gapwise.config import JDBC_FLUSH_INTERVAL, JDBC_MAX_RETRIES, SessionSettings
 from gapwise.operators import sessions as S
 from gapwise.operators.merge import split_refused
 from gapwise.schemas import (
     AGGREGATED_COUNT_KEY,
-    AGGREGATED_COUNT_SCHEMA,
     REJECT_SCHEMA,
     SESSION_RESULT_KEY,
     SESSION_RESULT_SCHEMA,
 )
 from gapwise.sinks import jdbc
 from gapwise.sinks.console import format_sessions, print_on_executors
-from gapwise.sinks.tables import ParquetTable
+from gapwise.sinks.tables import DuplicateKeyError, ParquetTable
 from gapwise.streaming.sessions import (
     closed_sessions,
     decode_stream,
@@ -46,6 +46,16 @@ from gapwise.streaming.sessions import (
 )
 
 
+# A task merges the sessions of a busy user before the shuffle, and state lives
+# on disk instead of the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 @dataclass(frozen=True)
 class OutputShape:
     """How emitted sessions become table rows."""
@@ -81,10 +91,22 @@ class SessionStreamJob:
     settings: SessionSettings = field(default_factory=SessionSettings)
     trigger_interval: str = JDBC_FLUSH_INTERVAL
     available_now: bool = False  # one pass over what is there, then stop
-    dedupe_records: bool = True  # drop re-exported copies (file replays)
+    dedupe_records: bool = False  # drop copies in the stream; costs state and late events
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def _write_results(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch; a failed write is tried again up to ``JDBC_MAX_RETRIES`` times."""
+        for attempt in range(JDBC_MAX_RETRIES + 1):
+            try:
+                return self._write_once(rows, batch_id)
+            except DuplicateKeyError:
+                raise
+            except Exception:
+                if attempt == JDBC_MAX_RETRIES:
+                    raise
+                time.sleep(0.1 * 2**attempt)
+
+    def _write_once(self, rows: DataFrame, batch_id: int) -> None:
         tag = f"{self.shape.name}-{batch_id}"
         if isinstance(self.results, jdbc.JdbcTarget):
             if self.mode == "upsert":
@@ -129,6 +151,18 @@ class SessionStreamJob:
         return writer.trigger(processingTime=self.trigger_interval)
 
     def start(self) -> list[StreamingQuery]:
+        """Start the queries under ``STREAM_SETTINGS``; a query keeps the settings it started with."""
+        conf = self.records.sparkSession.conf
+        before = {key: conf.get(key, None) for key in STREAM_SETTINGS}
+        for key, value in STREAM_SETTINGS.items():
+            conf.set(key, value)
+        try:
+            return self._start()
+        finally:
+            for key, value in before.items():
+                conf.unset(key) if value is None else conf.set(key, value)
+
+    def _start(self) -> list[StreamingQuery]:
         decoded = decode_stream(self.records)
         events = watermarked_events(decoded.events, self.settings, dedupe=self.dedupe_records)
         emitted = closed_sessions(events, self.settings)
@@ -170,9 +204,5 @@ def results_table(spark, path: str) -> ParquetTable:
     return ParquetTable(spark, path, SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
 
 
-def counts_table(spark, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, AGGREGATED_COUNT_SCHEMA, AGGREGATED_COUNT_KEY)
-
-
 def quarantine_table(spark, path: str) -> ParquetTable:
     return ParquetTable(spark, path, REJECT_SCHEMA, ("topic", "partition", "offset"))

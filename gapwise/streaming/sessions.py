@@ -14,8 +14,8 @@ whole source, so a silent or lagging topic partition cannot stall it.
 
 Event-time clock.  Spark starts a stream with its watermark at the Unix
 epoch, so in the first micro-batch an event before 1970 would already count
-as late.  Sessions are therefore tracked on a clock that starts at year 1 (the
-earliest accepted event time), i.e. epoch ms plus a fixed offset; gaps,
+as late.  Sessions are therefore tracked on a clock that starts one day before
+year 1 (the earliest accepted event time), i.e. epoch ms plus a fixed offset; gaps,
 delays and the watermark are unchanged by the shift, which is removed again
 on output.
 """
@@ -32,11 +32,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gapwise.config import MIN_EVENT_MS, SessionSettings
 from gapwise.operators.decode import RECORD_ID, classify_records, refused_records, valid_events
 
-CLOCK_OFFSET_MS = -MIN_EVENT_MS
+CLOCK_OFFSET_MS = -MIN_EVENT_MS + 86_400_000
 
 
 def event_clock(timestamp_ms) -> F.Column:
-    """Event time on the stream clock (epoch ms shifted to start at year 1)."""
+    """Event time on the stream clock (epoch ms shifted to start a day before year 1)."""
     return F.timestamp_millis(timestamp_ms + F.lit(CLOCK_OFFSET_MS))
 
 
@@ -60,7 +60,7 @@ def decode_stream(records: DataFrame) -> DecodedStream:
 
 
 def watermarked_events(
-    events: DataFrame, settings: SessionSettings = SessionSettings(), *, dedupe: bool = True
+    events: DataFrame, settings: SessionSettings = SessionSettings(), *, dedupe: bool = False
 ) -> DataFrame:
     """Events with the stream clock and a watermark; optionally copies dropped.
 
@@ -98,17 +98,19 @@ def closed_sessions(events: DataFrame, settings: SessionSettings = SessionSettin
     )
 
 
-def run_until_quiet(query: StreamingQuery, *, poll_s: float = 0.2, timeout_s: float = 3600.0) -> None:
+def run_until_quiet(query: StreamingQuery, *, poll_s: float = 0.2, timeout_s: float | None = None) -> None:
     """Process all available input, then let the stream run until it goes idle.
 
     After the input is consumed, Spark runs no-data micro-batches while the
     watermark still closes sessions; the stream is quiet when no batch is
-    active and the last batch id stops changing.
+    active and the last batch id stops changing.  With ``timeout_s`` a stream
+    that is still busy after that time raises ``TimeoutError``, as its results
+    would be incomplete.
     """
     query.processAllAvailable()
-    deadline = time.time() + timeout_s
+    started = time.monotonic()
     last = None
-    while time.time() < deadline:
+    while True:
         if query.exception() is not None:
             raise query.exception()
         progress = query.lastProgress
@@ -116,13 +118,20 @@ def run_until_quiet(query: StreamingQuery, *, poll_s: float = 0.2, timeout_s: fl
         active = query.status.get("isTriggerActive") or query.status.get("isDataAvailable")
         if current is not None and current == last and not active:
             return
+        if timeout_s is not None and time.monotonic() - started >= timeout_s:
+            raise TimeoutError(f"the stream is still busy after {timeout_s} s")
         last = current
         time.sleep(poll_s)
         query.processAllAvailable()
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the stream's stateful operators dropped as late, over recent progress."""
+    """Rows the stream's stateful operators dropped as late.
+
+    Spark keeps the progress of the latest micro-batches only, so this counts
+    the whole run of a query that had no more of them than
+    ``spark.sql.streaming.numRecentProgressUpdates``.
+    """
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []):
