@@ -47,9 +47,11 @@ def test_published_records_can_be_consumed(spark, small_dir, tmp_path):
     published = batch.publish_typed_events(spark, small_dir, str(tmp_path / "out"))
     assert published.columns == ["key", "value"]
     back = decode.parse_events(spark.read.parquet(str(tmp_path / "out")))
-    clean = inputs.typed_events(spark, small_dir).where(
-        "user_id = trim(user_id) AND user_id NOT LIKE '%,%' AND url = trim(url) AND url NOT LIKE '%,%'"
-    ).where(F.col("timestamp_ms").between(MIN_EVENT_MS, MAX_EVENT_MS))
+    # Decoding trims fields, splits at commas and refuses times out of range.
+    unchanged = ~F.concat_ws(" ", F.lit("x"), "user_id", "url", F.lit("x")).rlike(r",|[\x00-\x20]{2}")
+    typed = inputs.typed_events(spark, small_dir).where("user_id IS NOT NULL AND url IS NOT NULL")
+    clean = typed.where(unchanged & F.col("timestamp_ms").between(MIN_EVENT_MS, MAX_EVENT_MS))
+    assert clean.count() > 500
     assert clean.select("user_id", "timestamp_ms", "url").exceptAll(back.select("user_id", "timestamp_ms", "url")).count() == 0
     assert sink_topic.kafka_write_options("h:1", "t") == {"kafka.bootstrap.servers": "h:1", "topic": "t", "kafka.acks": "all"}
 
