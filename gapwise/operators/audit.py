@@ -1,12 +1,15 @@
-"""Feed audits: event time against broker time, partition lag, late events."""
+"""Feed audits: event time against broker time, partition lag, late events, watermark delays."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwise.config import DEFAULT_ARRIVAL_BLOCK_MS, SessionSettings
-from gapwise.operators.decode import EVENT_COLUMNS, RECORD_ID, classify_records, rows_where
+from gapwise.operators.decode import EVENT_COLUMNS, classify_records, distinct_rows, rows_where
+from gapwise.operators.sessions import Measure, sessionize
 
 
 def valid_with_broker_time(records: DataFrame) -> DataFrame:
@@ -17,7 +20,7 @@ def valid_with_broker_time(records: DataFrame) -> DataFrame:
 
 def distinct_valid_events(records: DataFrame) -> DataFrame:
     """Valid events with the broker timestamp, one row per distinct record."""
-    return valid_with_broker_time(records).dropDuplicates(list(RECORD_ID))
+    return distinct_rows(valid_with_broker_time(records))
 
 
 def event_time_view(records: DataFrame) -> DataFrame:
@@ -60,24 +63,17 @@ def partition_watermark_lag(records: DataFrame) -> DataFrame:
     )
 
 
-def late_event_audit(
-    records: DataFrame,
-    settings: SessionSettings = SessionSettings(),
-    block_ms: int = DEFAULT_ARRIVAL_BLOCK_MS,
-) -> DataFrame:
-    """Valid events that a bounded-disorder watermark would drop, in arrival order.
+def events_in_arrival_order(records: DataFrame, block_ms: int = DEFAULT_ARRIVAL_BLOCK_MS) -> DataFrame:
+    """Valid events with ``newest_ms``, the largest event time that arrived before each.
 
-    Records are taken in broker order (timestamp, partition, offset).  The
-    watermark seen by an event is the largest event time of all earlier
-    events minus the delay; an event is late when its own window
-    ``[t, t + gap)`` already ends at or before it.
+    Records are taken in broker order (timestamp, partition, offset); the first
+    event has no ``newest_ms``.
 
     The running maximum over the whole arrival order is computed in two
     levels so no task sees the whole feed: a running max inside each
     broker-time block (one window partition per block), and an exclusive
     prefix max over the per-block maxima (one row per block), joined back.
     """
-    delay, gap = settings.watermark_delay_ms, settings.gap_ms
     good = valid_with_broker_time(records)
     arrival = F.unix_micros(F.col("timestamp"))
     block_us = block_ms * 1000
@@ -104,10 +100,32 @@ def late_event_audit(
         .over(Window.partitionBy(F.lit(0)).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_prev_blocks"),
     )
-    seen = events.join(before, "_block", "left").withColumn(
-        "watermark_ms", F.greatest("_prev_blocks", "_prev_in_block") - F.lit(delay)
+    seen = events.join(before, "_block", "left")
+    return seen.select(
+        "topic",
+        "partition",
+        "offset",
+        "user_id",
+        "timestamp_ms",
+        F.greatest("_prev_blocks", "_prev_in_block").alias("newest_ms"),
     )
-    late = seen.where(F.col("timestamp_ms") + F.lit(gap) <= F.col("watermark_ms"))
+
+
+def late_event_audit(
+    records: DataFrame,
+    settings: SessionSettings = SessionSettings(),
+    block_ms: int = DEFAULT_ARRIVAL_BLOCK_MS,
+) -> DataFrame:
+    """Valid events that a bounded-disorder watermark would drop, in arrival order.
+
+    The watermark seen by an event is the largest event time of all earlier
+    events minus the delay; an event is late when its own window
+    ``[t, t + gap)`` already ends at or before it.
+    """
+    seen = events_in_arrival_order(records, block_ms).withColumn(
+        "watermark_ms", F.col("newest_ms") - F.lit(settings.watermark_delay_ms)
+    )
+    late = seen.where(F.col("timestamp_ms") + F.lit(settings.gap_ms) <= F.col("watermark_ms"))
     return late.select(
         "topic",
         "partition",
@@ -117,3 +135,33 @@ def late_event_audit(
         "watermark_ms",
         (F.col("watermark_ms") - F.col("timestamp_ms")).alias("lateness_ms"),
     )
+
+
+def watermark_delay_tradeoff(
+    records: DataFrame, delays_ms: Sequence[int], settings: SessionSettings = SessionSettings()
+) -> DataFrame:
+    """Late events, and sessions that hold any, at each watermark delay.
+
+    One row per delay, with zeros where nothing is late.  Each session counts
+    its late events for all delays at once, so the records are read once.
+    """
+    behind = F.col("newest_ms") - F.col("timestamp_ms") - F.lit(settings.gap_ms)
+    events = events_in_arrival_order(records).withColumn("_behind", behind)
+    late = {
+        f"_late_{delay}": Measure(F.count_if(F.col("_behind") >= F.lit(delay)), F.sum, ("_behind",))
+        for delay in delays_ms
+    }
+    sessions = sessionize(events, settings, measures=late)
+    totals = sessions.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in late],
+        *[F.count_if(F.col(name) > 0).alias(f"{name}_sessions") for name in late],
+    )
+    rows = [
+        F.struct(
+            F.lit(delay).cast("bigint").alias("delay_ms"),
+            F.col(name).alias("late_events"),
+            F.col(f"{name}_sessions").alias("affected_sessions"),
+        )
+        for delay, name in zip(delays_ms, late, strict=True)
+    ]
+    return totals.select(F.inline(F.array(*rows)))

@@ -83,14 +83,19 @@ def refused_records(classified: DataFrame) -> DataFrame:
     return rows_where(classified, F.col("reject_reason").isNotNull(), REJECT_COLUMNS)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each record's row once; copies of a record are equal in all columns."""
+    return rows.repartition(*RECORD_ID).distinct()
+
+
 def parse_events(records: DataFrame) -> DataFrame:
     """Typed events of the well-formed records; a repeated record counts once."""
-    return valid_events(classify_records(records)).dropDuplicates(list(RECORD_ID))
+    return distinct_rows(valid_events(classify_records(records)))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Refused records with the reason each was refused; a repeated record once."""
-    return refused_records(classify_records(records)).dropDuplicates(list(RECORD_ID))
+    return distinct_rows(refused_records(classify_records(records)))
 
 
 def reject_reason_summary(records: DataFrame) -> DataFrame:

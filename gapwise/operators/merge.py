@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwise.config import MAX_USER_ID_CHARS, SessionSettings
+from gapwise.operators.sessions import bucket_of
 from gapwise.schemas import SESSION_RESULT_KEY
 
 
@@ -27,16 +28,6 @@ def split_refused(rows: DataFrame, column: str = "user_id") -> tuple[DataFrame,
     return rows.where(ok), rows.where(~ok | F.col(column).isNull())
 
 
-def upsert_rows(stored: DataFrame, new_rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Stored rows whose key is not among ``new_rows``, plus all of ``new_rows``.
-
-    Keys match exactly; ``new_rows`` must hold one row per key.  Merging the
-    same rows twice gives the same result as once.
-    """
-    kept = stored.join(new_rows.select(*key), list(key), "left_anti")
-    return kept.unionByName(new_rows.select(*stored.columns))
-
-
 def latest_deliveries(deliveries: DataFrame, key: Sequence[str] = SESSION_RESULT_KEY) -> DataFrame:
     """For each key, the row of its last delivery by (batch_id, delivery_id).
 
@@ -50,33 +41,61 @@ def latest_deliveries(deliveries: DataFrame, key: Sequence[str] = SESSION_RESULT
     )
 
 
-def apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply at-least-once deliveries in order; returns (final table, refused rows).
+def reached_sessions(stored: DataFrame, new: DataFrame, settings: SessionSettings = SessionSettings()) -> DataFrame:
+    """Stored sessions that new ones touch, overlap or bridge (``user_id, start_ms, end_ms, ...``).
+
+    Both sides are listed under the time buckets they span, so sessions meet
+    by user and bucket; a user has few sessions in a bucket.
+    """
+
+    def spans(sessions: DataFrame) -> DataFrame:
+        buckets = F.sequence(*[bucket_of(F.col(c), settings.bucket_ms).cast("bigint") for c in ("start_ms", "end_ms")])
+        return sessions.withColumn("_bucket", F.explode(buckets))
+
+    n, s = spans(new).alias("n"), spans(stored).alias("s")
+    meet = (
+        (F.col("s.user_id") == F.col("n.user_id"))
+        & (F.col("s._bucket") == F.col("n._bucket"))
+        & (F.col("s.start_ms") <= F.col("n.end_ms"))
+        & (F.col("n.start_ms") <= F.col("s.end_ms"))
+    )
+    return s.join(n, meet, "left_semi").drop("_bucket").distinct()
+
+
+def chain_sessions(sessions: DataFrame) -> DataFrame:
+    """Join each user's sessions that overlap or lie at most a gap apart.
 
-    Applying batches in rising order, each row upserting its key, leaves every
-    delivered key with its last delivery's values; doing it again changes
-    nothing.
+    Takes and returns ``user_id, start_ms, end_ms, total_clicks, revised_on``;
+    a joined session keeps its latest revision day.  A user's sessions are more
+    than a gap apart in either input, so their number is bounded by time.
     """
-    latest = latest_deliveries(deliveries)
-    accepted, refused = split_refused(latest)
-    return upsert_rows(stored, accepted, SESSION_RESULT_KEY), refused
+    order = Window.partitionBy("user_id").orderBy("start_ms", "end_ms")
+    reach = F.max("end_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reach.isNull() | (F.col("start_ms") > reach), 1).otherwise(0)
+    chains = sessions.withColumn("_begins", begins).withColumn("_chain", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return chains.groupBy("user_id", "_chain").agg(
+        F.min("start_ms").alias("start_ms"),
+        F.max("end_ms").alias("end_ms"),
+        F.sum("total_clicks").alias("total_clicks"),
+        F.max("revised_on").alias("revised_on"),
+    ).drop("_chain")
 
 
 def repair_sessions(
     stored: DataFrame,
-    events: DataFrame,
+    sessions: DataFrame,
     recomputed: DataFrame,
-    settings: SessionSettings = SessionSettings(),
 ) -> DataFrame:
     """Replace each affected user's stored sessions in the recomputed range.
 
     For a user with events, stored rows starting within [first event, last
     event + gap] are dropped and all of the user's recomputed sessions are
-    added; other rows stay.  ``recomputed`` holds result rows of accepted ids.
+    added; other rows stay.  ``sessions`` are all recomputed sessions with their
+    bounds, ``recomputed`` the result rows of accepted ids.
     """
-    ranges = events.groupBy("user_id").agg(
-        F.timestamp_millis(F.min("timestamp_ms")).alias("_lo"),
-        F.timestamp_millis(F.max("timestamp_ms") + F.lit(settings.gap_ms)).alias("_hi"),
+    ranges = sessions.groupBy("user_id").agg(
+        F.timestamp_millis(F.min("start_ms")).alias("_lo"),
+        F.timestamp_millis(F.max("end_ms")).alias("_hi"),
     )
     with_range = stored.join(ranges, "user_id", "left")
     kept = with_range.where(

@@ -25,6 +25,9 @@ spread by bucket while stitched ones meet per user.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,20 +37,39 @@ from gapwise.functions.formatting import session_key, utc_wall_time
 SESSION_COLUMNS = ("user_id", "start_ms", "end_ms", "total_clicks")
 
 
-def _bucket_of(ms: Column, bucket_ms: int) -> Column:
+@dataclass(frozen=True)
+class Measure:
+    """Something to gather about each session besides its bounds and count.
+
+    ``gather`` aggregates the events of a partial session, ``merge`` the results
+    of the partial sessions that make up a session.  ``columns`` are the event
+    columns that ``gather`` reads; it finds the event time under ``_ms``.
+    """
+
+    gather: Column
+    merge: Callable[[str], Column]
+    columns: tuple[str, ...] = ()
+
+
+def bucket_of(ms: Column, bucket_ms: int) -> Column:
     """Floor division of epoch ms by the bucket width, exact for negatives."""
     return (ms - F.pmod(ms, F.lit(bucket_ms))) / F.lit(bucket_ms)
 
 
 def _bucketed(
-    events: DataFrame, user_col: str, time_col: str, bucket_ms: int, distinct_by: tuple[str, ...]
+    events: DataFrame,
+    user_col: str,
+    time_col: str,
+    bucket_ms: int,
+    distinct_by: tuple[str, ...],
+    columns: tuple[str, ...],
 ) -> DataFrame:
     ms = F.col(time_col)
     out = events.where(ms.isNotNull()).select(
         F.col(user_col).alias("user_id"),
         ms.alias("_ms"),
-        _bucket_of(ms, bucket_ms).cast("bigint").alias("_bucket"),
-        *distinct_by,
+        bucket_of(ms, bucket_ms).cast("bigint").alias("_bucket"),
+        *dict.fromkeys(distinct_by + columns),
     )
     if distinct_by:
         # Copies of one record share user, time and bucket, so hashing on
@@ -65,13 +87,16 @@ def partial_sessions(
     user_col: str = "user_id",
     time_col: str = "timestamp_ms",
     distinct_by: tuple[str, ...] = (),
+    measures: dict[str, Measure] | None = None,
 ) -> DataFrame:
     """Stage 1: sessions of each (user, bucket), as first/last ms and a count."""
     gap = settings.gap_ms
-    bucketed = _bucketed(events, user_col, time_col, settings.bucket_ms, distinct_by)
+    measures = measures or {}
+    columns = tuple(c for m in measures.values() for c in m.columns)
+    bucketed = _bucketed(events, user_col, time_col, settings.bucket_ms, distinct_by, columns)
     window = F.session_window(F.timestamp_millis(F.col("_ms")), settings.gap_interval)
     partial = bucketed.groupBy("user_id", "_bucket", window.alias("_w")).agg(
-        F.count(F.lit(1)).alias("n")
+        F.count(F.lit(1)).alias("n"), *[m.gather.alias(name) for name, m in measures.items()]
     )
     return partial.select(
         "user_id",
@@ -79,6 +104,7 @@ def partial_sessions(
         F.unix_millis(F.col("_w.start")).alias("first_ms"),
         (F.unix_millis(F.col("_w.end")) - F.lit(gap)).alias("last_ms"),
         "n",
+        *measures,
     )
 
 
@@ -89,6 +115,7 @@ def sessionize(
     user_col: str = "user_id",
     time_col: str = "timestamp_ms",
     distinct_by: tuple[str, ...] = (),
+    measures: dict[str, Measure] | None = None,
 ) -> DataFrame:
     """Sessions of each user's events.
 
@@ -96,12 +123,13 @@ def sessionize(
     time are ignored and null users form one user of their own.  When
     ``distinct_by`` names record-id columns, copies of a record count once;
     otherwise every row counts.  Returns ``user_id, start_ms, end_ms,
-    total_clicks`` where ``end_ms`` is the last event plus the gap.
+    total_clicks`` where ``end_ms`` is the last event plus the gap, and one
+    column for each of ``measures``.
     """
     gap = settings.gap_ms
     width = settings.bucket_ms
     parts = partial_sessions(
-        events, settings, user_col=user_col, time_col=time_col, distinct_by=distinct_by
+        events, settings, user_col=user_col, time_col=time_col, distinct_by=distinct_by, measures=measures
     )
     lo = F.col("_bucket") * F.lit(width)
     stitch = (F.col("first_ms") - F.lit(gap) < lo) | (F.col("last_ms") + F.lit(gap) >= lo + width)
@@ -119,12 +147,14 @@ def sessionize(
         F.min("first_ms").alias("start_ms"),
         F.max("last_ms").alias("_last"),
         F.sum("n").alias("total_clicks"),
+        *[m.merge(name).alias(name) for name, m in (measures or {}).items()],
     )
     return merged.select(
         "user_id",
         "start_ms",
         (F.col("_last") + F.lit(gap)).alias("end_ms"),
         F.col("total_clicks").cast("bigint").alias("total_clicks"),
+        *(measures or {}),
     )
 
 
@@ -181,49 +211,12 @@ def user_session_summary(
     )
 
 
-def assign_sessions(
-    events: DataFrame,
-    sessions: DataFrame,
-    settings: SessionSettings = SessionSettings(),
-    *,
-    user_col: str = "user_id",
-    time_col: str = "timestamp_ms",
-) -> DataFrame:
-    """Tag each event with the start of the session holding it.
-
-    A range join (start <= time < end) made an equi-join by listing each
-    session under every bucket it spans; a session spans at most its length
-    over the bucket width buckets, so the listing grows with time, not volume.
-    Adds ``start_ms`` and ``end_ms`` to every event row.
-    """
-    width = settings.bucket_ms
-    spans = sessions.select(
-        F.col("user_id").alias("_su"),
-        "start_ms",
-        "end_ms",
-        "total_clicks",
-        F.explode(
-            F.sequence(
-                _bucket_of(F.col("start_ms"), width).cast("bigint"),
-                _bucket_of(F.col("end_ms") - F.lit(settings.gap_ms), width).cast("bigint"),
-            )
-        ).alias("_bucket"),
-    )
-    ev = events.withColumn("_bucket", _bucket_of(F.col(time_col), width).cast("bigint"))
-    cond = (
-        F.col(user_col).eqNullSafe(F.col("_su"))
-        & (ev["_bucket"] == spans["_bucket"])
-        & (F.col(time_col) >= F.col("start_ms"))
-        & (F.col(time_col) < F.col("end_ms"))
-    )
-    return ev.join(spans, cond, "inner").drop("_su", "_bucket")
-
-
 def apply_to_sessions(
     events: DataFrame,
-    sessions: DataFrame,
-    fn,
+    fn: Callable[[Column], dict[str, Column]],
     settings: SessionSettings = SessionSettings(),
+    *,
+    distinct_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Run a per-session function over each session's ordered event list.
 
@@ -234,12 +227,11 @@ def apply_to_sessions(
     count, plus ``fn``'s columns.  The list of one session is one row, so it
     grows with that session's length.
     """
-    tagged = assign_sessions(events, sessions, settings)
-    grouped = tagged.groupBy("user_id", "start_ms", "end_ms", "total_clicks").agg(
-        F.sort_array(F.collect_list(F.struct("timestamp_ms", "partition", "offset", "url"))).alias("_events")
-    )
-    extra = fn(F.col("_events"))
-    return grouped.select(
+    event = F.struct(F.col("_ms").alias("timestamp_ms"), "partition", "offset", "url")
+    lists = Measure(F.collect_list(event), lambda name: F.flatten(F.collect_list(name)), ("partition", "offset", "url"))
+    sessions = sessionize(events, settings, distinct_by=distinct_by, measures={"_events": lists})
+    extra = fn(F.sort_array("_events"))
+    return sessions.select(
         "user_id",
         F.timestamp_millis("start_ms").alias("session_start_time"),
         F.timestamp_millis("end_ms").alias("session_end_time"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gapwise.config import SessionSettings, new_run_dir
 from gapwise.functions.records import encode_key, encode_value
-from gapwise.operators import audit, constraints, decode, merge
+from gapwise.operators import audit, constraints, decode, merge, usage
 from gapwise.operators import sessions as S
 from gapwise.plans import inputs
 from gapwise.schemas import (
@@ -37,6 +37,11 @@ from gapwise.sinks.topic import as_exported_records
 from gapwise.sources.tables import jdbc_time_bounds, read_jdbc_table
 
 FIVE_SECONDS = SessionSettings()
+# Wide gaps need wide buckets, or most partial sessions would have to be stitched.
+THIRTY_MINUTES = SessionSettings(gap_ms=30 * 60 * 1000, bucket_ms=12 * 60 * 60 * 1000)
+SIX_HOURS = SessionSettings(gap_ms=6 * 60 * 60 * 1000, bucket_ms=4 * 24 * 60 * 60 * 1000)
+# Watermark delays to compare: none, the job's own, and 1 minute to 1 day.
+DELAYS_MS = (0, 5_000, 60_000, 600_000, 3_600_000, 21_600_000, 86_400_000)
 
 
 @contextmanager
@@ -50,16 +55,17 @@ def reused(frame: DataFrame):
         yield kept
     finally:
         kept.unpersist()
-THIRTY_MINUTES = SessionSettings(gap_ms=30 * 60 * 1000)
-SIX_HOURS = SessionSettings(gap_ms=6 * 60 * 60 * 1000)
 
 
 # -- decoding ------------------------------------------------------------------
+def valid_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events of the well-formed activity records, copies of a record included."""
+    return decode.valid_events(decode.classify_records(inputs.activity_records(spark, data_dir)))
+
+
 def activity_sessions(spark: SparkSession, data_dir: str, settings: SessionSettings = FIVE_SECONDS) -> DataFrame:
     """Sessions of the valid activity events; copies of a record count once."""
-    records = inputs.activity_records(spark, data_dir)
-    events = decode.valid_events(decode.classify_records(records))
-    return S.sessionize(events, settings, distinct_by=decode.RECORD_ID)
+    return S.sessionize(valid_activity(spark, data_dir), settings, distinct_by=decode.RECORD_ID)
 
 
 def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +122,11 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_event_audit(inputs.activity_records(spark, data_dir))
 
 
+def delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events lost, and sessions that lose any, at each of several watermark delays."""
+    return audit.watermark_delay_tradeoff(inputs.activity_records(spark, data_dir), DELAYS_MS)
+
+
 # -- sessions ------------------------------------------------------------------
 def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of each user's events, closed by a 5 s inactivity gap."""
@@ -161,21 +172,28 @@ def user_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with its full, ordered event list (time and URL)."""
-    records = inputs.activity_records(spark, data_dir)
-    events = decode.valid_events(decode.classify_records(records)).dropDuplicates(list(decode.RECORD_ID))
-    sessions = S.sessionize(events, FIVE_SECONDS)
     return S.apply_to_sessions(
-        events,
-        sessions,
+        valid_activity(spark, data_dir),
         lambda evs: {
             "events": F.transform(
                 evs, lambda e: F.struct(e["timestamp_ms"].alias("timestamp_ms"), e["url"].alias("url"))
             )
         },
         FIVE_SECONDS,
+        distinct_by=decode.RECORD_ID,
     )
 
 
+def page_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users go from one page straight to the next within a session."""
+    return usage.page_transitions(valid_activity(spark, data_dir))
+
+
+def hourly_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions open at one moment of each hour, and how many began in it."""
+    return usage.peak_open_sessions(activity_sessions(spark, data_dir))
+
+
 def session_console_lines(spark: SparkSession, data_dir: str, *, echo: bool = True) -> DataFrame:
     """Session results rendered as console lines; printed on the executors."""
     lines = render_lines(session_result_rows(spark, data_dir))
@@ -204,11 +222,24 @@ def typed_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- results tables ----------------------------------------------------------------
 def batch_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session job in one batch: quarantine, results table, rows set aside."""
-    run = new_run_dir(spark, "batch-sessions")
-    records = inputs.activity_records(spark, data_dir)
+    return stored_session_results(inputs.activity_records(spark, data_dir), new_run_dir(spark, "batch-sessions"))
+
+
+def combined_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the typed feed as activity records, then count sessions over both feeds together."""
+    run = new_run_dir(spark, "combined-feed")
+    published = os.path.join(run, "published")
+    as_exported_records(encoded_typed_events(spark, data_dir), "typed_events").write.parquet(published)
+    both = inputs.activity_records(spark, data_dir).unionByName(spark.read.schema(RECORD_SCHEMA).parquet(published))
+    return stored_session_results(both, run)
+
+
+def stored_session_results(records: DataFrame, run: str) -> DataFrame:
+    """Write the sessions of some records under ``run``: quarantine, results table, rows set aside."""
+    spark = records.sparkSession
     classified = decode.classify_records(records)
     quarantine = ParquetTable(spark, os.path.join(run, "quarantine"), REJECT_SCHEMA, decode.RECORD_ID)
-    quarantine.replace(decode.refused_records(classified).dropDuplicates(list(decode.RECORD_ID)))
+    quarantine.replace(decode.distinct_rows(decode.refused_records(classified)))
     events = decode.valid_events(classified)
     rows = S.session_results(S.sessionize(events, FIVE_SECONDS, distinct_by=decode.RECORD_ID))
     table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
@@ -264,14 +295,11 @@ def stale_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each affected user's stored sessions in the recomputed range."""
     run = new_run_dir(spark, "repair")
-    records = inputs.activity_records(spark, data_dir)
-    events = decode.valid_events(decode.classify_records(records))
-    rows = S.session_results(S.sessionize(events, FIVE_SECONDS, distinct_by=decode.RECORD_ID))
     table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
-    with reused(rows) as kept:
-        accepted, aside = merge.split_refused(kept)
+    with reused(activity_sessions(spark, data_dir)) as sessions:
+        accepted, aside = merge.split_refused(S.session_results(sessions))
         aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
-        table.replace(merge.repair_sessions(inputs.stored_sessions(spark, data_dir), events, accepted))
+        table.replace(merge.repair_sessions(inputs.stored_sessions(spark, data_dir), sessions, accepted))
     return table.read()
 
 

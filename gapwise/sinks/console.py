@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,21 +18,6 @@ def format_sessions(results: DataFrame) -> DataFrame:
     )
 
 
-def print_lines(lines: DataFrame, column: str = "line", out=None) -> int:
-    """Print each line on the driver console, streaming partition by partition.
-
-    Meant for micro-batches of emitted sessions; rows are fetched one
-    partition at a time, never the whole frame at once.
-    """
-    out = out or sys.stdout
-    n = 0
-    for row in lines.select(column).toLocalIterator():
-        print(row[0], file=out)
-        n += 1
-    out.flush()
-    return n
-
-
 def print_on_executors(lines: DataFrame, column: str = "line") -> None:
     """Print each line on the stdout of the executor that holds it.
 

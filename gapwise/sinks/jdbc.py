@@ -43,6 +43,9 @@ class JdbcTarget:
     # Column type for text in staging tables, where the database's default
     # text type cannot be compared with the target's key columns.
     staging_string_type: str | None = None
+    # Table that remembers the inserts already made (see ``batch_log_ddl``), so
+    # that a stream's micro-batch is inserted once however often it is replayed.
+    batch_log: str | None = None
 
 
 def quote(name: str) -> str:
@@ -116,14 +119,33 @@ def _staging_name(target: JdbcTarget) -> str:
     return f"{target.table}_stage_{uuid.uuid4().hex[:10]}"
 
 
-def append(rows: DataFrame, target: JdbcTarget, *, retries: int = JDBC_MAX_RETRIES) -> None:
-    """Plain insert of ``rows``; fails on a key the target already holds."""
+def _is_logged(spark: SparkSession, target: JdbcTarget, batch: str) -> bool:
+    conn = _connection(spark, target)
+    try:
+        query = conn.prepareStatement(f'SELECT 1 FROM {target.batch_log} WHERE "batch" = ?')
+        query.setString(1, batch)
+        return query.executeQuery().next()
+    finally:
+        conn.close()
+
+
+def append(rows: DataFrame, target: JdbcTarget, *, batch: str | None = None, retries: int = JDBC_MAX_RETRIES) -> None:
+    """Plain insert of ``rows``; fails on a key the target already holds.
+
+    With a ``batch`` name and a target that has a ``batch_log``, the name is
+    logged in the same transaction, and a batch already logged is skipped.
+    """
     spark = rows.sparkSession
+    logged = batch is not None and target.batch_log is not None
+    if logged and _is_logged(spark, target, batch):
+        return
     staging = _staging_name(target)
     cols = ", ".join(quote(c) for c in rows.columns)
     _write_staging(rows, target, staging, retries)
     try:
-        execute(spark, target, [f"INSERT INTO {target.table} ({cols}) SELECT {cols} FROM {staging}"])
+        name = (batch or "").replace("'", "''")
+        log = [f"INSERT INTO {target.batch_log} VALUES ('{name}')"] if logged else []
+        execute(spark, target, [*log, f"INSERT INTO {target.table} ({cols}) SELECT {cols} FROM {staging}"])
     finally:
         execute(spark, target, [f"DROP TABLE {staging}"])
 
@@ -173,9 +195,6 @@ def session_results_ddl(table: str = "session_results", *, time_type: str = "TIM
     )
 
 
-def aggregated_counts_ddl(table: str = "aggregated_counts") -> str:
-    """DDL of the aggregated counts table, keyed by the session key."""
-    return (
-        f'CREATE TABLE {table} ("group_key" VARCHAR(255) NOT NULL PRIMARY KEY, '
-        '"count_value" BIGINT, "window_end_time" TIMESTAMP)'
-    )
+def batch_log_ddl(table: str) -> str:
+    """DDL of the table that remembers which micro-batches were inserted."""
+    return f'CREATE TABLE {table} ("batch" VARCHAR(255) NOT NULL PRIMARY KEY)'

@@ -10,6 +10,14 @@ Upsert is copy-on-write at segment level: only segments holding a key that is
 being replaced are rewritten; new keys are simply added as a new segment.  A
 stream whose sessions are mostly new therefore appends, and rewrites only the
 few recent segments that re-sent sessions touch.
+
+Stored keys are read only within the range of the keys that a change brings,
+so Parquet's statistics skip most of a table whose keys follow time.  Small
+segments are merged as they gather: ``SEGMENTS_PER_LEVEL`` of one level become
+one of the next, so each row is rewritten a few times at most.
+
+A change can carry a tag, such as a stream's micro-batch or a day's load.  The
+version remembers it, and the same change made again is skipped.
 """
 
 from __future__ import annotations
@@ -22,6 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+SEGMENTS_PER_LEVEL = 16
+_TAG = "+"
+
+
 class DuplicateKeyError(RuntimeError):
     """Raised when a plain insert meets a key the table already holds."""
 
@@ -80,27 +92,56 @@ class ParquetTable:
         return self._latest()[0]
 
     def segments(self) -> list[str]:
-        return self._latest()[1]
+        return _without_tags(self._latest()[1])
 
     # -- reading --------------------------------------------------------------
-    def _read_segments(self, segments: Sequence[str]) -> DataFrame:
-        if not segments:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self._segments_dir}/seg={s}" for s in segments]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _read_segments(self, entries: Sequence[str]) -> DataFrame:
+        """The rows of the listed segments, each with its segment's name in ``seg``."""
+        paths = [f"{self._segments_dir}/seg={s}" for s in _without_tags(entries)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).withColumn("seg", F.lit(""))
+        return self.spark.read.schema(self.schema).option("basePath", self._segments_dir).parquet(*paths)
+
+    def _near(self, entries: Sequence[str], keys: DataFrame) -> DataFrame:
+        """Stored rows within the range of ``keys`` in every key column."""
+        stored = self._read_segments(entries)
+        if not _without_tags(entries):
+            return stored
+        times = {f.name for f in self.schema if f.dataType.typeName() == "timestamp"}
+        plain = [F.unix_micros(c) if c in times else F.col(c) for c in self.key]
+        bounds = keys.agg(*[end(c) for c in plain for end in (F.min, F.max)]).first()
+        for at, name in enumerate(self.key):
+            low, high = (F.lit(v) for v in bounds[2 * at : 2 * at + 2])
+            if name in times:
+                low, high = F.timestamp_micros(low.cast("bigint")), F.timestamp_micros(high.cast("bigint"))
+            stored = stored.where(F.col(name).between(low, high))
+        return stored
 
     def read(self) -> DataFrame:
         """The current rows of the table."""
-        return self._read_segments(self.segments())
+        return self._read_segments(self.segments()).drop("seg")
 
     # -- writing --------------------------------------------------------------
-    def _write_segment(self, rows: DataFrame, tag: str | None = None) -> str:
-        name = f"t{tag}" if tag is not None else "s" + uuid.uuid4().hex
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self._segments_dir}/seg={name}"
-        )
+    def _write_segment(self, rows: DataFrame, level: int = 0) -> str:
+        name = f"s{level}-{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self._segments_dir}/seg={name}")
         return name
 
+    def _merged(self, entries: list[str]) -> list[str]:
+        """The entries after merging each level that has gathered enough segments."""
+        level = 0
+        while True:
+            full = [s for s in _without_tags(entries) if _level(s) == level]
+            if len(full) >= SEGMENTS_PER_LEVEL:
+                merged = self._write_segment(self._read_segments(full), level + 1)
+                entries = [e for e in entries if e not in full] + [merged]
+            elif all(_level(s) <= level for s in _without_tags(entries)):
+                return entries
+            level += 1
+
+    def _change(self, entries: Sequence[str], base: int, tag: str | None) -> int:
+        return self._commit(self._merged([*entries, *([_TAG + tag] if tag is not None else [])]), base)
+
     def _commit(self, segments: Sequence[str], base: int) -> int:
         """Publish the version after ``base``, the one that the writer read.
 
@@ -129,21 +170,16 @@ class ParquetTable:
         return self._commit([self._write_segment(rows)], base)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Plain insert: fails, writing nothing, if any key exists or repeats.
-
-        With a ``tag`` (e.g. a stream's micro-batch id) a repeated insert of
-        the same tag is skipped, so a replayed micro-batch is written once.
-        """
-        base, segments = self._latest()
-        if tag is not None and f"t{tag}" in segments:
+        """Plain insert: fails, writing nothing, if any key exists or repeats."""
+        base, entries = self._latest()
+        if tag is not None and _TAG + tag in entries:
             return base
-        current = self._read_segments(segments)
         keys = rows.select(*self.key)
         repeated = keys.groupBy(*self.key).count().where(F.col("count") > 1).limit(1).count()
-        clash = current.select(*self.key).join(keys, self.key, "left_semi").limit(1).count()
+        clash = self._near(entries, keys).select(*self.key).join(keys, self.key, "left_semi").limit(1).count()
         if repeated or clash:
             raise DuplicateKeyError(f"duplicate key {self.key} in insert into {self.path}")
-        return self._commit(segments + [self._write_segment(rows, tag)], base)
+        return self._change([*entries, self._write_segment(rows)], base, tag)
 
     def insert_new(self, rows: DataFrame, tag: str | None = None) -> int:
         """Insert only rows whose key the table does not hold yet.
@@ -151,38 +187,36 @@ class ParquetTable:
         ``rows`` must hold one row per key.  Inserting the same rows again
         changes nothing, so a replayed micro-batch is harmless.
         """
-        base, segments = self._latest()
-        if tag is not None and f"t{tag}" in segments:
+        base, entries = self._latest()
+        if tag is not None and _TAG + tag in entries:
             return base
-        fresh = rows.join(self._read_segments(segments).select(*self.key), self.key, "left_anti")
-        return self._commit(segments + [self._write_segment(fresh, tag)], base)
+        fresh = rows.join(self._near(entries, rows.select(*self.key)).select(*self.key), self.key, "left_anti")
+        return self._change([*entries, self._write_segment(fresh)], base, tag)
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame, *, obsolete: DataFrame | None = None, tag: str | None = None) -> int:
         """Insert new keys and overwrite existing ones; ``rows`` has one row per key.
 
-        Only segments that hold one of the keys are rewritten.  Upserting the
-        same rows again yields the same table.
+        Rows whose key is in ``obsolete`` disappear in the same change.  Only
+        segments that hold one of the keys are rewritten.  Upserting the same
+        rows again yields the same table.
         """
-        base, segments = self._latest()
-        if not segments:
-            return self._commit([self._write_segment(rows)], base)
-        stored = self.spark.read.schema(self.schema).parquet(self._segments_dir).where(
-            F.col("seg").isin(segments)
-        )
-        touched = [
-            r.seg
-            for r in stored.select("seg", *self.key)
-            .join(rows.select(*self.key), self.key, "left_semi")
-            .select("seg")
-            .distinct()
-            .collect()
-        ]
-        kept = self._read_segments(touched).join(rows.select(*self.key), self.key, "left_anti")
+        base, entries = self._latest()
+        if tag is not None and _TAG + tag in entries:
+            return base
+        gone = rows.select(*self.key)
+        if obsolete is not None:
+            gone = gone.unionByName(obsolete.select(*self.key))
+        found = self._near(entries, gone).join(gone, self.key, "left_semi").select("seg").distinct()
+        touched = [r.seg for r in found.collect()]
+        kept = self._read_segments(touched).drop("seg").join(gone, self.key, "left_anti")
         merged = kept.unionByName(rows.select(*self.schema.fieldNames()))
-        untouched = [s for s in segments if s not in touched]
-        return self._commit(untouched + [self._write_segment(merged)], base)
+        written = self._write_segment(merged, max(map(_level, touched), default=0))
+        return self._change([*[e for e in entries if e not in touched], written], base, tag)
+
+
+def _without_tags(entries: Sequence[str]) -> list[str]:
+    return [e for e in entries if not e.startswith(_TAG)]
+
 
-    def compact(self) -> int:
-        """Rewrite all segments as one."""
-        base, segments = self._latest()
-        return self._commit([self._write_segment(self._read_segments(segments))], base)
+def _level(segment: str) -> int:
+    return int(segment[1:].split("-")[0])

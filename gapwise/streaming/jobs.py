@@ -13,7 +13,8 @@ share the same checkpoint folder:
 
 Both sinks are idempotent per micro-batch, so a query restarted from its
 checkpoint neither loses nor doubles rows.  The results table is a keyed
-Parquet table in the shared folder or a JDBC table.
+Parquet table in the shared folder or a JDBC table; plain inserts over JDBC need
+a target with a ``batch_log`` for this.
 """
 
 from __future__ import annotations
@@ -112,7 +113,7 @@ class SessionStreamJob:
             if self.mode == "upsert":
                 jdbc.upsert(rows, self.results, self.shape.key)
             else:
-                jdbc.append(rows, self.results)
+                jdbc.append(rows, self.results, batch=tag)
         elif self.mode == "upsert":
             self.results.upsert(rows)
         else:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 import pytest
 
 from gapwise.plans.batch import embedded_database
 from gapwise.schemas import SESSION_RESULT_KEY, SESSION_RESULT_SCHEMA
-from gapwise.sinks import jdbc
+from gapwise.sinks import jdbc, tables
 from gapwise.sinks.tables import DuplicateKeyError, ParquetTable
 from gapwise.sources.tables import read_jdbc_table
 
@@ -79,6 +80,35 @@ def test_jdbc_append_and_upsert_on_derby(spark):
     assert [(r.user_id, r.total_clicks) for r in back.collect()] == [("A", 3)]
 
 
+def test_jdbc_batch_is_inserted_once(spark):
+    made = embedded_database(spark, "replaytest")
+    target = dataclasses.replace(made, batch_log="inserted_batches")
+    jdbc.execute(spark, target, [jdbc.batch_log_ddl("inserted_batches")])
+    for _ in range(2):
+        jdbc.append(_rows(spark, [("A", 2, T0)]), target, batch="it's 1")
+    with pytest.raises(Exception):
+        jdbc.append(_rows(spark, [("A", 2, T0)]), target, batch="2")
+    jdbc.append(_rows(spark, [("B", 1, T0)]), target, batch="2")
+    assert read_jdbc_table(spark, target.url, target.table, properties=target.properties).count() == 2
+
+
+def test_segments_merge_and_tags_survive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SEGMENTS_PER_LEVEL", 3)
+    table = _table(spark, tmp_path)
+    for n in range(7):
+        table.append(_rows(spark, [(f"u{n}", n, T0 + dt.timedelta(hours=n))]), tag=f"b{n}")
+    table.append(_rows(spark, [("u0", 0, T0)]), tag="b0")
+    assert len(table.segments()) == 3
+    assert _as_set(table.read()) == {(f"u{n}", n, US0 + n * 3_600_000_000) for n in range(7)}
+
+
+def test_upsert_removes_obsolete_rows(spark, tmp_path):
+    table = _table(spark, tmp_path)
+    table.append(_rows(spark, [("A", 1, T0), ("B", 1, T0)]))
+    table.upsert(_rows(spark, [("A", 4, T0 + dt.timedelta(seconds=1))]), obsolete=_rows(spark, [("A", 1, T0)]))
+    assert _as_set(table.read()) == {("A", 4, US0 + 1_000_000), ("B", 1, US0)}
+
+
 def test_postgresql_upsert_statement():
     target = jdbc.JdbcTarget("jdbc:postgresql://db/x", "session_results", dialect="postgresql")
     sql = jdbc.merge_statement(target, "stage", ["user_id", "total_clicks", "session_start_time"], SESSION_RESULT_KEY)

@@ -149,3 +149,14 @@ def test_stream_quarantine_matches_batch(spark, odd_dir):
     refused = batch.refused_records(spark, odd_dir)
     assert streamed.count() == refused.count()
     assert streamed.exceptAll(refused).count() == 0
+
+
+def test_restarts_while_sessions_are_open_lose_nothing(spark, odd_dir):
+    from gapwise.plans import batch, replays, streams
+
+    key = ["user_id", "session_start_time"]
+    restarted = replays.restarted_session_stream(spark, odd_dir, blocks=3)
+    closed = batch.session_result_rows(spark, odd_dir).join(streams.open_sessions(spark, odd_dir), key, "left_anti")
+    closed = closed.where(F.length("user_id") <= 255)
+    assert restarted.count() == closed.count() > 0
+    assert restarted.exceptAll(closed.select(*restarted.columns)).count() == 0
