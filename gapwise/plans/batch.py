@@ -37,9 +37,9 @@ from gapwise.sinks.topic import as_exported_records
 from gapwise.sources.tables import jdbc_time_bounds, read_jdbc_table
 
 FIVE_SECONDS = SessionSettings()
-# Wide gaps need wide buckets, or most partial sessions would have to be stitched.
-THIRTY_MINUTES = SessionSettings(gap_ms=30 * 60 * 1000, bucket_ms=12 * 60 * 60 * 1000)
-SIX_HOURS = SessionSettings(gap_ms=6 * 60 * 60 * 1000, bucket_ms=4 * 24 * 60 * 60 * 1000)
+# Wider buckets leave fewer partial sessions to stitch, and still split a busy user.
+THIRTY_MINUTES = SessionSettings(gap_ms=30 * 60 * 1000, bucket_ms=10 * 60 * 1000)
+SIX_HOURS = SessionSettings(gap_ms=6 * 60 * 60 * 1000, bucket_ms=2 * 60 * 60 * 1000)
 # Watermark delays to compare: none, the job's own, and 1 minute to 1 day.
 DELAYS_MS = (0, 5_000, 60_000, 600_000, 3_600_000, 21_600_000, 86_400_000)
 
