@@ -22,8 +22,8 @@ DEFAULT_WATERMARK_DELAY_MS = 5_000
 DEFAULT_BUCKET_MS = 60_000
 
 # Broker-time block width used to spread the arrival-order scan of the late
-# event audit over many tasks.
-DEFAULT_ARRIVAL_BLOCK_MS = 60_000
+# event audit over many tasks; one task orders the blocks, one row each.
+DEFAULT_ARRIVAL_BLOCK_MS = 10_000
 
 # Results tables store user ids of at most this many characters.
 MAX_USER_ID_CHARS = 255

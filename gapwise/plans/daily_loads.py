@@ -22,40 +22,30 @@ from gapwise.schemas import REJECT_SCHEMA, SESSION_RESULT_KEY, SESSION_RESULT_SC
 from gapwise.sinks.tables import ParquetTable
 
 DAY_US = 86_400_000_000
-_DATED = T.StructField("revised_on", T.DateType())
-RESULT_SCHEMA = T.StructType([*SESSION_RESULT_SCHEMA.fields, _DATED])
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("start_ms", T.LongType()),
-        T.StructField("end_ms", T.LongType()),
-        T.StructField("total_clicks", T.LongType()),
-        _DATED,
-    ]
-)
+RESULT_SCHEMA = T.StructType([*SESSION_RESULT_SCHEMA.fields, T.StructField("revised_on", T.DateType())])
+STORED_SCHEMA = T.StructType([*RESULT_SCHEMA.fields, T.StructField("session_end_time", T.TimestampType())])
 
 
 class DailySessionTables:
     """The tables that daily loads maintain under one folder.
 
-    ``results`` is the published table, ``set_aside`` holds the rows with ids it
-    does not take, ``quarantine`` the refused records, and ``state`` all
-    sessions with their bounds.
+    ``results`` is the published table, ``set_aside`` holds the sessions of ids it
+    does not take, and ``quarantine`` the refused records.  Both session tables
+    keep each session's end, so that a later load knows which sessions it reaches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: SessionSettings = SessionSettings()):
         self.settings = settings
-        self.results = ParquetTable(spark, os.path.join(folder, "session_results"), RESULT_SCHEMA, SESSION_RESULT_KEY)
-        self.set_aside = ParquetTable(spark, os.path.join(folder, "set_aside"), RESULT_SCHEMA, SESSION_RESULT_KEY)
+        self.results = ParquetTable(spark, os.path.join(folder, "session_results"), STORED_SCHEMA, SESSION_RESULT_KEY)
+        self.set_aside = ParquetTable(spark, os.path.join(folder, "set_aside"), STORED_SCHEMA, SESSION_RESULT_KEY)
         self.quarantine = ParquetTable(spark, os.path.join(folder, "quarantine"), REJECT_SCHEMA, decode.RECORD_ID)
-        self.state = ParquetTable(spark, os.path.join(folder, "state"), STATE_SCHEMA, ("user_id", "start_ms"))
 
     def load(self, records: DataFrame, day: int) -> None:
         """Add the records that arrived on ``day`` (days since 1970).
 
         Each table remembers the days it holds, so a load that is repeated, or
-        run again after it broke off, adds nothing twice.  The state changes
-        last: until then a repeated load finds the sessions it started from.
+        run again after it broke off, adds nothing twice.  All sessions of a
+        user are in one table, so each table can be brought up to date alone.
         """
         tag = f"day-{day}"
         first, after = (F.timestamp_micros(F.lit(d * DAY_US)) for d in (day, day + 1))
@@ -63,19 +53,23 @@ class DailySessionTables:
         classified = decode.classify_records(arrived)
         self.quarantine.insert_new(decode.distinct_rows(decode.refused_records(classified)), tag=tag)
         new = S.sessionize(decode.valid_events(classified), self.settings, distinct_by=decode.RECORD_ID)
-        new = new.withColumn("revised_on", F.date_from_unix_date(F.lit(day)))
-        with reused(new) as new, reused(merge.reached_sessions(self.state.read(), new, self.settings)) as reached:
+        with reused(new.withColumn("revised_on", F.date_from_unix_date(F.lit(day)))) as new:
+            for table, rows in zip((self.results, self.set_aside), merge.split_refused(new), strict=True):
+                if not rows.isEmpty():
+                    self._add(table, rows, tag)
+
+    def _add(self, table: ParquetTable, new: DataFrame, tag: str) -> None:
+        """Join new sessions with the stored ones that they reach."""
+        bounds = [F.unix_millis(f"session_{end}_time").alias(f"{end}_ms") for end in ("start", "end")]
+        stored = table.read().select("user_id", *bounds, "total_clicks", "revised_on")
+        with reused(merge.reached_sessions(stored, new, self.settings)) as reached:
             with reused(merge.chain_sessions(new.unionByName(reached))) as current:
-                for table, rows, gone in zip(
-                    (self.results, self.set_aside), _split(current), _split(reached), strict=True
-                ):
-                    table.upsert(rows, obsolete=gone, tag=tag)
-                self.state.upsert(current, obsolete=reached, tag=tag)
+                table.upsert(_as_stored(current), obsolete=_as_stored(reached), tag=tag)
 
 
-def _split(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    start = F.timestamp_millis("start_ms").alias("session_start_time")
-    return merge.split_refused(sessions.select("user_id", "total_clicks", start, "revised_on"))
+def _as_stored(sessions: DataFrame) -> DataFrame:
+    times = [F.timestamp_millis(f"{end}_ms").alias(f"session_{end}_time") for end in ("start", "end")]
+    return sessions.select("user_id", "total_clicks", "revised_on", *times)
 
 
 def arrival_days(records: DataFrame) -> list[int]:
@@ -91,4 +85,4 @@ def daily_loaded_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = DailySessionTables(spark, new_run_dir(spark, "daily-loads"))
     for day in arrival_days(records):
         tables.load(records, day)
-    return tables.results.read()
+    return tables.results.read().select(*RESULT_SCHEMA.fieldNames())
