@@ -31,7 +31,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _BYTE_VALUES = np.random.default_rng(20_240_601).integers(1, 2**63, 256, dtype=np.uint64)
 _SLICE_BYTES = 1_000_000
-_PHRASE_SCHEMA = "doc_id long, trigger long, content int, start int, n int"
+_PHRASE_SCHEMA = "doc_id long, trigger long, content long, start int, n int"
 
 
 def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -81,7 +81,7 @@ def parse(text: bytes, trigger: int, areas: list[tuple[int, int]] | None = None,
     if areas is not None:
         first, n = first[inside[first]], n[inside[first]]
     content = mix((sums[first + n + repeat - 1] - sums[first]) * inverse[first])
-    return [triggers[at[first]].astype(np.int64), (content >> np.uint64(32)).astype(np.uint32).astype(np.int64), first, n]
+    return [triggers[at[first]].astype(np.int64), content.astype(np.int64), first, n]
 
 
 def _merged(areas: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -98,7 +98,7 @@ def _merged(areas: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _phrases(docs: DataFrame, trigger: int) -> DataFrame:
     """Phrases of every document (``doc_id``, ``text``), or of its ``areas`` if there is such a column."""
     names = ["doc_id", "trigger", "content", "start", "n"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +110,6 @@ def _phrases(docs: DataFrame, trigger: int) -> DataFrame:
                     phrases = parse((text or "").encode(), trigger, areas)
                     found.append([np.full(len(phrases[0]), part["doc_id"][row].as_py()), *phrases])
                 columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-                columns[2] = columns[2].astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)], names=names)
 
     return docs.mapInArrow(run, _PHRASE_SCHEMA)

@@ -44,3 +44,12 @@ def test_empty_table_and_missing_id(spark):
     rows = spark.createDataFrame([(None, "a" * 300)], "doc_id long, text string")
     assert r.remove_repeats(rows.where("false")).count() == 0
     assert [len(x.kept) for x in r.remove_repeats(rows).collect()] == [1]
+
+
+def test_phrases_that_differ_only_in_the_lower_half_of_their_hash_stay(spark):
+    # Made-up text: with these two endings, the upper 32 bits of the whole texts' content hashes are equal.
+    shared = "fxmofwmuwopmgvyaamcljgupyfkqulfkp rwwlnwtkfthhgsrzpnxdp iedatlwwaihhagjmo cdyhoiyzpcktphkbkwkmetlkuicrtbjxnkdhpyr lbjjbcyydc eigfamubndvyxodtbuiyhtngn"
+    docs = {1: shared + "031454436", 2: shared + "439838853"}
+    rows = spark.createDataFrame([*docs.items()], "doc_id long, text string")
+    got = {x.doc_id: (len(x.removed), bytes(x.kept)) for x in r.remove_repeats(rows).collect()}
+    assert got == brute(docs) == {1: (0, docs[1].encode()), 2: (1, b"439838853")}
