@@ -8,8 +8,9 @@ session once, when the watermark passes its end (append output mode; the
 state of an emitted session is freed).  Offsets and state are checkpointed.
 
 Late data follows Spark's watermark: an event whose own window already ends
-at or before the watermark is dropped and counted in the progress metric
-``numRowsDroppedByWatermark``.  The watermark follows the newest event of the
+at or before the watermark is dropped.  The progress metric
+``numRowsDroppedByWatermark`` does not count such events but rows after partial
+aggregation, in which events of one user may already be merged.  The watermark follows the newest event of the
 whole source, so a silent or lagging topic partition cannot stall it.
 
 Event-time clock.  Spark starts a stream with its watermark at the Unix
@@ -25,7 +26,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -125,15 +126,11 @@ def run_until_quiet(query: StreamingQuery, *, poll_s: float = 0.2, timeout_s: fl
         query.processAllAvailable()
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the stream's stateful operators dropped as late.
+def open_session_events(spark: SparkSession, checkpoint: str) -> int:
+    """Number of events in the sessions that a stopped session stream still holds open.
 
-    Spark keeps the progress of the latest micro-batches only, so this counts
-    the whole run of a query that had no more of them than
-    ``spark.sql.streaming.numRecentProgressUpdates``.
+    ``checkpoint`` is the query's own folder; the stream must not drop copies
+    itself, so that sessions are its only state.
     """
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.agg(F.sum("value.count")).first()[0] or 0

@@ -65,6 +65,11 @@ def test_replay_counts_late_events_and_keeps_open_sessions(spark):
     assert sum(done.dropped) == 1
 
 
+def test_replay_counts_each_late_event_of_a_burst(spark):
+    events = [("z", BASE + 60_000 + k, 10) for k in range(13)] + [("late", BASE + 100 * k, 20) for k in range(12)]
+    assert replays.replay(spark, records(spark, events), blocks=2).dropped == [0, 12]
+
+
 def test_sessions_merge_before_the_shuffle_and_settings_are_restored(spark, tmp_path):
     before = {k: spark.conf.get(k, None) for k in jobs.STREAM_SETTINGS}
     records(spark, [("a", BASE, 1)]).write.parquet(str(tmp_path / "in"))
