@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-# Turns with numbers in the same range of this width are rendered together, so
-# that a conversation of any length is dealt to many tasks.
+# With a template that treats each turn by itself, turns with numbers in the same
+# range of this width are rendered together, so that a conversation of any length
+# is dealt to many tasks.
 TURNS_PER_TEXT = 128
 
 # Stands in for a turn's text to find what the template puts around it.
@@ -80,14 +81,18 @@ def render_step_by_step(turns: list[Turn], template: Template) -> list[Rendered]
     turn where it does so; in it only turns from there on are located, so each
     turn is located once.
     """
+    return list(_rendered(turns, template))
+
+
+def _rendered(turns: list[Turn], template: Template) -> Iterator[Rendered]:
     current = Rendered(template([]), [], False)
-    texts = [current]
     for k, (role, content) in enumerate(turns):
         whole = template(turns[: k + 1])
         if not whole.startswith(current.text):
+            if current.places:
+                yield current
+            common = len(os.path.commonprefix([current.text, whole]))
             current = Rendered("", [], True)
-            texts.append(current)
-            common = len(os.path.commonprefix([texts[-2].text, whole]))
         else:
             common = len(current.text)
         probe = template([*turns[:k], (role, _PROBE)])
@@ -96,20 +101,34 @@ def render_step_by_step(turns: list[Turn], template: Template) -> list[Rendered]
             before = probe.rindex(_PROBE)
         current.text = whole
         current.places.append((k, before, len(whole) - (len(probe) - before - 1)))
-    return [t for t in texts if t.places]
+    if current.places:
+        yield current
 
 
-def format_conversations(turns: DataFrame, template: Template = instruct_template, *, learned_role: str = "assistant") -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: Template = instruct_template, *, learned_role: str = "assistant", separable: bool | None = None
+) -> DataFrame:
     """Training texts of all conversations.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; a null role or
     text counts as empty, null turns come first, and turns with equal numbers
-    follow by role and text.  Returns ``conv_id``, ``part`` (the range of turn
-    numbers), ``piece`` (0, or more if the template rewrites history), ``text``,
+    follow by role and text.
+
+    A template is ``separable`` if it treats each turn by itself, so that the
+    text of a conversation is the texts of its turns, one after the other.  Only
+    then are long conversations rendered in parts; any other template sees each
+    conversation whole.  By default only :func:`instruct_template` counts as
+    separable.
+
+    Returns ``conv_id``, ``part`` (the range of turn numbers, or 0 for a whole
+    conversation), ``piece`` (0, or more if the template rewrites history), ``text``,
     ``loss`` (stretches of the learned role's own text, start and end in code
     points) and ``rewritten``.
     """
-    rows = turns.select("conv_id", F.floor(F.col("turn") / TURNS_PER_TEXT).cast("long").alias("part"), "turn", "role", "text")
+    if separable is None:
+        separable = template is instruct_template
+    part = F.floor(F.col("turn") / TURNS_PER_TEXT) if separable else F.lit(0)
+    rows = turns.select("conv_id", part.cast("long").alias("part"), "turn", "role", "text")
     rows = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
     schema = "conv_id long, part long, piece int, text string, loss array<struct<start:long,end:long>>, rewritten boolean"
     loss_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -121,12 +140,12 @@ def format_conversations(turns: DataFrame, template: Template = instruct_templat
         out: list[tuple] = []
         for (conv_id, part), group in groupby(stream, key=lambda r: r[:2]):
             said = [(role or "", text or "") for *_, role, text in group]
-            for piece, made in enumerate(render_step_by_step(said, template)):
+            for piece, made in enumerate(_rendered(said, template)):
                 loss = [{"start": a, "end": b} for k, a, b in made.places if said[k][0] == learned_role]
                 out.append((conv_id, part, piece, made.text, loss, made.rewritten))
-            if sum(len(o[3]) for o in out[-50:]) > 1_000_000 or len(out) >= 500:
-                yield _batch(out, types, names)
-                out = []
+                if sum(len(o[3]) for o in out[-50:]) > 1_000_000 or len(out) >= 500:
+                    yield _batch(out, types, names)
+                    out = []
         if out:
             yield _batch(out, types, names)
 

@@ -43,3 +43,16 @@ def test_frames(spark, monkeypatch):
     digests = {r.conv_id: (r.n_turns, r.loss_chars) for r in c.conversation_digests(frame).collect()}
     assert digests == {1: (4, 2), 2: (1, 0), None: (1, 1)}
     assert c.conversation_digests(frame.where("false")).count() == 0
+
+
+def test_other_templates_see_long_conversations_whole(spark):
+    # This made-up template opens each text once and hides the first turn as soon as the last one arrives.
+    def template(said):
+        shown = [("", "hidden"), *said[1:]] if len(said) == 300 else said
+        return "<open>" + "".join(f"<{r}:{t}>" for r, t in shown)
+
+    said = [("assistant" if k % 2 else "user", f"turn {k}") for k in range(300)]
+    frame = spark.createDataFrame([(1, k, *turn) for k, turn in enumerate(said)], "conv_id long, turn long, role string, text string")
+    made = sorted(c.format_conversations(frame, template).collect(), key=lambda r: r.piece)
+    assert [(r.part, r.piece, r.text, r.rewritten) for r in made] == [(0, 0, template(said[:299]), False), (0, 1, template(said), True)]
+    assert [r.text[a:b] for r in made for a, b in r.loss] == [t for role, t in said if role == "assistant"]
