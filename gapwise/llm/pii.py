@@ -10,10 +10,14 @@ among them secrets such as access tokens.  Spans of the rules always stay.
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +43,17 @@ _SECRET = re.compile(
 _MARK = re.compile(r"[0-9@]\S*")
 _TOKEN = re.compile(r"[A-Za-z0-9_]+|\s+|.", re.DOTALL)
 
-# Rows and stretches of text that the random field learns from.
+# What the random field learns from: texts in all, and stretches of each kind of example, in all and from one text.
 TRAINING_ROWS = 4_000
-TRAINING_STRETCHES = 1_200
+STRETCHES_PER_KIND = 400
+STRETCHES_PER_TEXT = 8
+# Kinds of examples, with patterns of the texts that may hold them; plain stretches hold no personal data.
+_EXAMPLES = {
+    "secret": f"(?i){_SECRET.pattern}",
+    "phone": r"\+[0-9](?:[ ().-]*[0-9]){8}",
+    "other": r"@[A-Za-z0-9-]+\.|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){11}",
+    "plain": "[0-9@]",
+}
 # Longest span in tokens; a token is a run of letters and digits, or one other character.
 MAX_SPAN_TOKENS = 16
 # Log-odds by which a span must beat plain text to be added.
@@ -239,15 +251,30 @@ class SpanField:
                 self.weights[_BUCKETS] = 0.0
 
 
-def training_examples(texts: Iterable[str], limit: int = TRAINING_STRETCHES) -> list[tuple[Lattice, np.ndarray]]:
-    """Stretches of the texts with the spans that rules are sure of."""
+def training_examples(
+    texts: Iterable[str], per_kind: int = STRETCHES_PER_KIND, per_text: int = STRETCHES_PER_TEXT
+) -> list[tuple[Lattice, np.ndarray]]:
+    """Stretches of the texts with the spans that rules are sure of, in random order.
+
+    Of each kind of example, the first ``per_text`` stretches of a text are
+    taken, until there are ``per_kind``.
+    """
     examples = []
+    taken: Counter[str] = Counter()
     for text in texts:
-        sure = [*rule_spans(text), *[("secret", *m.span(1)) for m in _SECRET.finditer(text)]]
+        sure = sort_spans([*rule_spans(text), *[("secret", *m.span(1)) for m in _SECRET.finditer(text)]])
+        starts = [s[1] for s in sure]
+        here: Counter[str] = Counter()
         for start, end in stretches(text):
             if end - start > 200:
                 continue
-            inside = [s for s in sure if start <= s[1] and s[2] <= end]
+            inside = [s for s in sure[bisect_left(starts, start) : bisect_left(starts, end)] if s[2] <= end]
+            kinds = {s[0] for s in inside}
+            example = next((k for k in ("secret", "phone") if k in kinds), "other" if kinds else "plain")
+            if here[example] >= per_text or taken[example] >= per_kind:
+                continue
+            here[example] += 1
+            taken[example] += 1
             versions = [(text[max(0, start - 24) : start], text[start:end], [(k, a - start, b - start) for k, a, b in inside])]
             if len(inside) == 1 and inside[0][0] == "phone":
                 # The same number as it is written without its plus sign.
@@ -264,8 +291,7 @@ def training_examples(texts: Iterable[str], limit: int = TRAINING_STRETCHES) ->
                         covered = b
                 if len(lattice.starts):
                     examples.append((lattice, wanted))
-            if len(examples) >= limit:
-                return examples
+    random.Random(0).shuffle(examples)
     return examples
 
 
@@ -283,17 +309,34 @@ def added_spans(field: SpanField, text: str, ruled: list[Span]) -> list[Span]:
     return spans
 
 
-def train_field(docs: DataFrame, *, text: str = "text", max_rows: int = TRAINING_ROWS) -> SpanField:
-    """Learn from at most ``max_rows`` distinct texts, those with the smallest hashes that hold a digit or an @.
+def train_field(
+    docs: DataFrame,
+    *,
+    text: str = "text",
+    max_rows: int = TRAINING_ROWS,
+    per_kind: int = STRETCHES_PER_KIND,
+    per_text: int = STRETCHES_PER_TEXT,
+) -> SpanField:
+    """Learn from a sample of the texts that has room for secrets, phone numbers, other personal data and plain numbers.
+
+    Each of these four kinds of examples has an equal share of the at most
+    ``max_rows`` distinct texts: those with the smallest hashes that may hold it.
+    From them come up to ``per_kind`` stretches of each kind, and no more than
+    ``per_text`` of a kind from one text, so long texts full of numbers leave
+    room for others.
 
     Hashes are compared first, so that only the chosen texts reach the driver.
     Without such texts the field is empty and adds nothing.
     """
-    marked = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where(F.col("text").rlike("[0-9@]"))
-    last = marked.select("hash").distinct().orderBy("hash").limit(max_rows).agg(F.max("hash")).first()[0]
-    rows = marked.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
+    marked = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where(F.col("text").rlike(_EXAMPLES["plain"]))
+    fits = {kind: F.col("text").rlike(pattern) for kind, pattern in _EXAMPLES.items()}
+    share = max_rows // len(fits)
+    first = [marked.where(f).select("hash").distinct().orderBy("hash").limit(share).select(F.lit(k).alias("kind"), "hash") for k, f in fits.items()]
+    lasts = reduce(DataFrame.union, first).groupBy("kind").agg(F.max("hash").alias("last")).collect()
+    chosen = reduce(lambda a, b: a | b, [(F.col("hash") <= F.lit(r.last)) & fits[r.kind] for r in lasts], F.lit(False))
+    rows = marked.where(chosen).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
     field = SpanField()
-    field.fit(training_examples(r.text for r in rows))
+    field.fit(training_examples((r.text for r in rows), per_kind, per_text))
     return field
 
 

@@ -56,7 +56,17 @@ def test_long_runs_take_linear_time():
         pii.stretches(text)
 
 
+def test_long_texts_of_numbers_leave_room_for_secrets(spark, docs):
+    # Made-up price lists, each with more numbers than a whole training sample.
+    prices = [(1_000 + i, " ... ".join(f"{i}.{k % 100:02}" for k in range(2_000)), 0) for i in range(60)]
+    check_secrets(pii.train_field(docs.union(spark.createDataFrame(prices, docs.schema))))
+
+
 def test_field_finds_secrets_of_unseen_sentences(field):
+    check_secrets(field)
+
+
+def check_secrets(field):
     rng = random.Random(99)
     wanted = found = wrong = 0
     for _ in range(400):
