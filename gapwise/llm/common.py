@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwise.config import new_run_dir
@@ -29,6 +30,13 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z, and no other letters, in lower case."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    # Spark lowers pure ASCII much faster than it translates single characters.
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, letters, letters.lower())).otherwise(F.lower(text))
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes (of text) or values (of lists), one row at least."""
     values = batch.column(column)
