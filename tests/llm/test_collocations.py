@@ -6,10 +6,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from gapwise.llm import collocations as c
-from gapwise.llm.common import session_settings
 
 
 def ranked(rows: list[tuple[str | None, str | None]], min_count: int, top: int) -> list[tuple]:
@@ -50,10 +50,12 @@ def texts() -> list[tuple[str | None, str | None]]:
     return [*rows, *rows[:9]]
 
 
-@pytest.mark.parametrize(("broadcast_phrases", "top"), [(c.BROADCAST_PHRASES, 40), (0, 10_000)])
-def test_equals_plain_counting(spark, broadcast_phrases, top):
+# A filter of few bits keeps many rare phrases.
+@pytest.mark.parametrize(("filter_bits", "top"), [(c.FILTER_BITS, 40), (64, 10_000)])
+def test_equals_plain_counting(spark, monkeypatch, filter_bits, top):
+    monkeypatch.setattr(c, "FILTER_BITS", filter_bits)
     docs = spark.createDataFrame(texts(), "lang string, text string").selectExpr("*", "1 AS piece", "2 AS phrase")
-    got = c.collocations(docs, min_count=12, top=top, broadcast_phrases=broadcast_phrases).collect()
+    got = c.collocations(docs, min_count=12, top=top).collect()
     wanted = ranked(texts(), 12, top)
     assert len(wanted) > 100 and sorted(map(tuple, got)) == wanted
 
@@ -62,9 +64,11 @@ def test_no_documents(spark):
     assert c.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 
 
-def test_relations_join_without_a_shuffle(spark):
-    relation = c._Relation(c.word_places(spark.createDataFrame(texts(), "lang string, text string")), spread=True)
-    with session_settings(spark, c._JOIN_SETTINGS):
-        plan = relation.extended()._jdf.queryExecution().executedPlan().toString()
-    relation.forget()
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
+def test_long_texts_are_cut_between_pieces(monkeypatch):
+    texts = ["a b c. d e f g h i j k l m n o p q r s t, u v", "w x", "", "y z"]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    whole = [p for _, found in c.read_words(iter([batch])) for p in found.extended().phrase.to_pylist()]
+    monkeypatch.setattr(c, "RUN_BYTES", 8)
+    parts = [found.extended().phrase.to_pylist() for _, found in c.read_words(iter([batch]))]
+    assert len(parts) > 1 and sum(parts, []) == whole
+    assert whole == ["a b", "b c", *[f"{a} {b}" for a, b in zip("defghijklmnopqrs", "efghijklmnopqrst", strict=True)], "u v", "w x", "y z"]
