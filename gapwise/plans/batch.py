@@ -21,20 +21,14 @@ from gapwise.functions.records import encode_key, encode_value
 from gapwise.operators import audit, constraints, decode, merge, usage
 from gapwise.operators import sessions as S
 from gapwise.plans import inputs
-from gapwise.schemas import (
-    AGGREGATED_COUNT_KEY,
-    AGGREGATED_COUNT_SCHEMA,
-    RECORD_SCHEMA,
-    REJECT_SCHEMA,
-    SESSION_RESULT_KEY,
-    SESSION_RESULT_SCHEMA,
-)
+from gapwise.schemas import RECORD_SCHEMA, SESSION_RESULT_SCHEMA
 from gapwise.sinks import jdbc
 from gapwise.sinks.console import format_sessions as render_lines
 from gapwise.sinks.console import print_on_executors
-from gapwise.sinks.tables import ParquetTable
+from gapwise.sinks.tables import store
 from gapwise.sinks.topic import as_exported_records
 from gapwise.sources.tables import jdbc_time_bounds, read_jdbc_table
+from gapwise.streaming import jobs
 
 FIVE_SECONDS = SessionSettings()
 # Wider buckets leave fewer partial sessions to stitch, and still split a busy user.
@@ -75,9 +69,7 @@ def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write malformed activity records to a quarantine, with the reason, and read it back."""
-    table = ParquetTable(spark, f"{new_run_dir(spark, 'refused')}/quarantine", REJECT_SCHEMA, decode.RECORD_ID)
-    table.replace(decode.rejected_records(inputs.activity_records(spark, data_dir)))
-    return table.read()
+    return store(decode.rejected_records(inputs.activity_records(spark, data_dir)), f"{new_run_dir(spark, 'refused')}/quarantine")
 
 
 def refusals_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,9 +206,7 @@ def typed_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "typed-feed")
     valid, refused = constraints.typed_feed_quarantine(inputs.typed_events(spark, data_dir))
     refused.write.mode("overwrite").parquet(os.path.join(run, "quarantine"))
-    table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
-    table.replace(S.session_results(S.sessionize(valid, FIVE_SECONDS)))
-    return table.read()
+    return store(S.session_results(S.sessionize(valid, FIVE_SECONDS)), os.path.join(run, "session_results"))
 
 
 # -- results tables ----------------------------------------------------------------
@@ -236,25 +226,21 @@ def combined_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_session_results(records: DataFrame, run: str) -> DataFrame:
     """Write the sessions of some records under ``run``: quarantine, results table, rows set aside."""
-    spark = records.sparkSession
     classified = decode.classify_records(records)
-    quarantine = ParquetTable(spark, os.path.join(run, "quarantine"), REJECT_SCHEMA, decode.RECORD_ID)
-    quarantine.replace(decode.distinct_rows(decode.refused_records(classified)))
+    store(decode.distinct_rows(decode.refused_records(classified)), os.path.join(run, "quarantine"))
     events = decode.valid_events(classified)
     rows = S.session_results(S.sessionize(events, FIVE_SECONDS, distinct_by=decode.RECORD_ID))
-    table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
     with reused(rows) as kept:
         accepted, aside = merge.split_refused(kept)
         aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
-        table.replace(accepted)
-    return table.read()
+        return store(accepted, os.path.join(run, "session_results"))
 
 
 def merged_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert today's session results into the stored results table."""
     run = new_run_dir(spark, "upsert-sessions")
-    table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
-    table.replace(inputs.stored_sessions(spark, data_dir))
+    table = jobs.updated_results_table(spark, os.path.join(run, "session_results"))
+    table.fill(inputs.stored_sessions(spark, data_dir))
     with reused(session_result_rows(spark, data_dir)) as rows:
         accepted, aside = merge.split_refused(rows)
         aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
@@ -265,8 +251,8 @@ def merged_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_aggregated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert today's aggregated counts into the stored counts table."""
     run = new_run_dir(spark, "upsert-counts")
-    table = ParquetTable(spark, os.path.join(run, "aggregated_counts"), AGGREGATED_COUNT_SCHEMA, AGGREGATED_COUNT_KEY)
-    table.replace(inputs.stored_counts(spark, data_dir))
+    table = jobs.updated_counts_table(spark, os.path.join(run, "aggregated_counts"))
+    table.fill(inputs.stored_counts(spark, data_dir))
     with reused(aggregated_count_rows(spark, data_dir)) as rows:
         accepted, aside = merge.split_refused(rows, "group_key")
         aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
@@ -277,8 +263,8 @@ def merged_aggregated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def applied_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply at-least-once session deliveries to the stored results table."""
     run = new_run_dir(spark, "deliveries")
-    table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
-    table.replace(inputs.stored_sessions(spark, data_dir))
+    table = jobs.updated_results_table(spark, os.path.join(run, "session_results"))
+    table.fill(inputs.stored_sessions(spark, data_dir))
     latest = merge.latest_deliveries(inputs.session_deliveries(spark, data_dir))
     with reused(latest.select(*SESSION_RESULT_SCHEMA.fieldNames())) as rows:
         accepted, aside = merge.split_refused(rows)
@@ -295,12 +281,10 @@ def stale_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each affected user's stored sessions in the recomputed range."""
     run = new_run_dir(spark, "repair")
-    table = ParquetTable(spark, os.path.join(run, "session_results"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
     with reused(activity_sessions(spark, data_dir)) as sessions:
         accepted, aside = merge.split_refused(S.session_results(sessions))
         aside.write.mode("overwrite").parquet(os.path.join(run, "set_aside"))
-        table.replace(merge.repair_sessions(inputs.stored_sessions(spark, data_dir), sessions, accepted))
-    return table.read()
+        return store(merge.repair_sessions(inputs.stored_sessions(spark, data_dir), sessions, accepted), os.path.join(run, "session_results"))
 
 
 # -- JDBC --------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from gapwise.operators import sessions as S
 from gapwise.plans import inputs
 from gapwise.plans.batch import reused
 from gapwise.schemas import REJECT_SCHEMA, SESSION_RESULT_KEY, SESSION_RESULT_SCHEMA
-from gapwise.sinks.tables import ParquetTable
+from gapwise.sinks.tables import BatchFolders, DatedTable, path_exists
 
 DAY_US = 86_400_000_000
 RESULT_SCHEMA = T.StructType([*SESSION_RESULT_SCHEMA.fields, T.StructField("revised_on", T.DateType())])
@@ -36,35 +36,39 @@ class DailySessionTables:
 
     def __init__(self, spark: SparkSession, folder: str, settings: SessionSettings = SessionSettings()):
         self.settings = settings
-        self.results = ParquetTable(spark, os.path.join(folder, "session_results"), STORED_SCHEMA, SESSION_RESULT_KEY)
-        self.set_aside = ParquetTable(spark, os.path.join(folder, "set_aside"), STORED_SCHEMA, SESSION_RESULT_KEY)
-        self.quarantine = ParquetTable(spark, os.path.join(folder, "quarantine"), REJECT_SCHEMA, decode.RECORD_ID)
+        start = F.unix_millis("session_start_time")
+        self.results = DatedTable(spark, os.path.join(folder, "session_results"), STORED_SCHEMA, SESSION_RESULT_KEY, start)
+        self.set_aside = DatedTable(spark, os.path.join(folder, "set_aside"), STORED_SCHEMA, SESSION_RESULT_KEY, start)
+        self.quarantine = BatchFolders(spark, os.path.join(folder, "quarantine"), REJECT_SCHEMA, decode.RECORD_ID)
 
     def load(self, records: DataFrame, day: int) -> None:
         """Add the records that arrived on ``day`` (days since 1970).
 
-        Each table remembers the days it holds, so a load that is repeated, or
-        run again after it broke off, adds nothing twice.  All sessions of a
-        user are in one table, so each table can be brought up to date alone.
+        A load ends with its day's quarantine, so a day that has one is done and
+        not loaded again.  A load that broke off is finished by running it
+        again before the next one.  All sessions of a user are in one table, so
+        each table can be brought up to date alone.
         """
         tag = f"day-{day}"
+        if path_exists(records.sparkSession, f"{self.quarantine.path}/batch={tag}/_SUCCESS"):
+            return
         first, after = (F.timestamp_micros(F.lit(d * DAY_US)) for d in (day, day + 1))
         arrived = records.where((F.col("timestamp") >= first) & (F.col("timestamp") < after))
         classified = decode.classify_records(arrived)
-        self.quarantine.insert_new(decode.distinct_rows(decode.refused_records(classified)), tag=tag)
         new = S.sessionize(decode.valid_events(classified), self.settings, distinct_by=decode.RECORD_ID)
         with reused(new.withColumn("revised_on", F.date_from_unix_date(F.lit(day)))) as new:
             for table, rows in zip((self.results, self.set_aside), merge.split_refused(new), strict=True):
                 if not rows.isEmpty():
                     self._add(table, rows, tag)
+        self.quarantine.insert_new(decode.distinct_rows(decode.refused_records(classified)), tag)
 
-    def _add(self, table: ParquetTable, new: DataFrame, tag: str) -> None:
+    def _add(self, table: DatedTable, new: DataFrame, tag: str) -> None:
         """Join new sessions with the stored ones that they reach."""
         bounds = [F.unix_millis(f"session_{end}_time").alias(f"{end}_ms") for end in ("start", "end")]
         stored = table.read().select("user_id", *bounds, "total_clicks", "revised_on")
         with reused(merge.reached_sessions(stored, new, self.settings)) as reached:
             with reused(merge.chain_sessions(new.unionByName(reached))) as current:
-                table.upsert(_as_stored(current), obsolete=_as_stored(reached), tag=tag)
+                table.upsert(_as_stored(current), obsolete=_as_stored(reached), change=tag)
 
 
 def _as_stored(sessions: DataFrame) -> DataFrame:

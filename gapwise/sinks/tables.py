@@ -1,23 +1,14 @@
-"""Keyed results tables stored as Parquet, with append, upsert and replace.
-
-A table is a folder of immutable *segments* (each a Parquet folder written by
-one Spark job) plus numbered *versions*; a version lists the segments that make
-up the table.  A change writes its new segment first and then the next version,
-so a reader sees either the old or the new table, and a job that dies between
-the two leaves only an unlisted segment behind.
-
-Upsert is copy-on-write at segment level: only segments holding a key that is
-being replaced are rewritten; new keys are simply added as a new segment.  A
-stream whose sessions are mostly new therefore appends, and rewrites only the
-few recent segments that re-sent sessions touch.
-
-Stored keys are read only within the range of the keys that a change brings,
-so Parquet's statistics skip most of a table whose keys follow time.  Small
-segments are merged as they gather: ``SEGMENTS_PER_LEVEL`` of one level become
-one of the next, so each row is rewritten a few times at most.
-
-A change can carry a tag, such as a stream's micro-batch or a day's load.  The
-version remembers it, and the same change made again is skipped.
+"""Results tables as plain Parquet folders that any Spark job can read.
+
+Three kinds of writes cover the jobs' needs:
+
+* :func:`store` writes a result once and reads it back.
+* :class:`BatchFolders` grows by whole batches, such as a stream's micro-batches
+  or a day's load.  Each batch has a folder of its own, so a batch that is
+  written again replaces itself.
+* :class:`DatedTable` takes updates by key.  It has a folder per day; an update
+  joins new rows with those of the days they fall on and overwrites only the
+  folders of these days.
 """
 
 from __future__ import annotations
@@ -25,198 +16,124 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-
-SEGMENTS_PER_LEVEL = 16
-_TAG = "+"
+DAY_MS = 86_400_000
+# The folder of rows whose day is unknown.
+NO_DAY = "none"
 
 
 class DuplicateKeyError(RuntimeError):
     """Raised when a plain insert meets a key the table already holds."""
 
 
-class ParquetTable:
-    """A keyed table in a folder of Parquet segments."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class BatchFolders:
+    """A keyed table that grows by whole batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
 
-    # -- layout ---------------------------------------------------------------
-    @property
-    def _segments_dir(self) -> str:
-        return f"{self.path}/segments"
-
-    @property
-    def _versions_dir(self) -> str:
-        return f"{self.path}/versions"
-
-    # -- metadata: small files handled on the driver through Hadoop's FileSystem
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self._versions_dir)
-        return jvm, root.getFileSystem(conf), root
-
-    def _latest(self) -> tuple[int, list[str]]:
-        jvm, fs, root = self._fs()
-        if not fs.exists(root):
-            return 0, []
-        numbers = [
-            int(st.getPath().getName()[2:-4])
-            for st in fs.listStatus(root)
-            if st.getPath().getName().startswith("v-") and st.getPath().getName().endswith(".txt")
-        ]
-        if not numbers:
-            return 0, []
-        latest = max(numbers)
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, f"v-{latest:09d}.txt"))
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            names, line = [], reader.readLine()
-            while line is not None:
-                if line:
-                    names.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        return latest, names
-
-    def version(self) -> int:
-        """Number of the current version; 0 for a new, empty table."""
-        return self._latest()[0]
-
-    def segments(self) -> list[str]:
-        return _without_tags(self._latest()[1])
-
-    # -- reading --------------------------------------------------------------
-    def _read_segments(self, entries: Sequence[str]) -> DataFrame:
-        """The rows of the listed segments, each with its segment's name in ``seg``."""
-        paths = [f"{self._segments_dir}/seg={s}" for s in _without_tags(entries)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).withColumn("seg", F.lit(""))
-        return self.spark.read.schema(self.schema).option("basePath", self._segments_dir).parquet(*paths)
-
-    def _near(self, entries: Sequence[str], keys: DataFrame) -> DataFrame:
-        """Stored rows within the range of ``keys`` in every key column."""
-        stored = self._read_segments(entries)
-        if not _without_tags(entries):
-            return stored
-        times = {f.name for f in self.schema if f.dataType.typeName() == "timestamp"}
-        plain = [F.unix_micros(c) if c in times else F.col(c) for c in self.key]
-        bounds = keys.agg(*[end(c) for c in plain for end in (F.min, F.max)]).first()
-        for at, name in enumerate(self.key):
-            low, high = (F.lit(v) for v in bounds[2 * at : 2 * at + 2])
-            if name in times:
-                low, high = F.timestamp_micros(low.cast("bigint")), F.timestamp_micros(high.cast("bigint"))
-            stored = stored.where(F.col(name).between(low, high))
-        return stored
+    def _stored(self) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def read(self) -> DataFrame:
-        """The current rows of the table."""
-        return self._read_segments(self.segments()).drop("seg")
-
-    # -- writing --------------------------------------------------------------
-    def _write_segment(self, rows: DataFrame, level: int = 0) -> str:
-        name = f"s{level}-{uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).write.parquet(f"{self._segments_dir}/seg={name}")
-        return name
-
-    def _merged(self, entries: list[str]) -> list[str]:
-        """The entries after merging each level that has gathered enough segments."""
-        level = 0
-        while True:
-            full = [s for s in _without_tags(entries) if _level(s) == level]
-            if len(full) >= SEGMENTS_PER_LEVEL:
-                merged = self._write_segment(self._read_segments(full), level + 1)
-                entries = [e for e in entries if e not in full] + [merged]
-            elif all(_level(s) <= level for s in _without_tags(entries)):
-                return entries
-            level += 1
-
-    def _change(self, entries: Sequence[str], base: int, tag: str | None) -> int:
-        return self._commit(self._merged([*entries, *([_TAG + tag] if tag is not None else [])]), base)
-
-    def _commit(self, segments: Sequence[str], base: int) -> int:
-        """Publish the version after ``base``, the one that the writer read.
-
-        The listing is written to a temporary file and renamed into place.  If
-        another writer has committed since ``base`` was read, this one raises
-        instead of undoing that writer's rows.
-        """
-        jvm, fs, root = self._fs()
-        number = base + 1
-        fs.mkdirs(root)
-        tmp = jvm.org.apache.hadoop.fs.Path(root, f"_tmp-{uuid.uuid4().hex}")
-        out = fs.create(tmp, False)
-        try:
-            out.write(bytearray("".join(f"{s}\n" for s in segments).encode("utf-8")))
-        finally:
-            out.close()
-        final = jvm.org.apache.hadoop.fs.Path(root, f"v-{number:09d}.txt")
-        if fs.exists(final) or not fs.rename(tmp, final):
-            fs.delete(tmp, False)
-            raise RuntimeError(f"version {number} of {self.path} was committed concurrently")
-        return number
-
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table."""
-        base = self.version()
-        return self._commit([self._write_segment(rows)], base)
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Plain insert: fails, writing nothing, if any key exists or repeats."""
-        base, entries = self._latest()
-        if tag is not None and _TAG + tag in entries:
-            return base
+        """The rows of all batches."""
+        return self._stored().drop("batch")
+
+    def _write(self, rows: DataFrame, batch: str) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Plain insert: fails, writing nothing, if a key repeats or is in another batch."""
         keys = rows.select(*self.key)
-        repeated = keys.groupBy(*self.key).count().where(F.col("count") > 1).limit(1).count()
-        clash = self._near(entries, keys).select(*self.key).join(keys, self.key, "left_semi").limit(1).count()
-        if repeated or clash:
+        repeated = keys.groupBy(*self.key).count().where("count > 1")
+        others = self._stored().where(F.col("batch") != batch).select(*self.key)
+        if not repeated.isEmpty() or not others.join(keys, self.key, "left_semi").isEmpty():
             raise DuplicateKeyError(f"duplicate key {self.key} in insert into {self.path}")
-        return self._change([*entries, self._write_segment(rows)], base, tag)
+        self._write(rows, batch)
 
-    def insert_new(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Insert only rows whose key the table does not hold yet.
+    def insert_new(self, rows: DataFrame, batch: str) -> None:
+        """Insert only rows whose key no other batch holds; ``rows`` has one row per key."""
+        others = self._stored().where(F.col("batch") != batch).select(*self.key)
+        self._write(rows.join(others, self.key, "left_anti"), batch)
 
-        ``rows`` must hold one row per key.  Inserting the same rows again
-        changes nothing, so a replayed micro-batch is harmless.
-        """
-        base, entries = self._latest()
-        if tag is not None and _TAG + tag in entries:
-            return base
-        fresh = rows.join(self._near(entries, rows.select(*self.key)).select(*self.key), self.key, "left_anti")
-        return self._change([*entries, self._write_segment(fresh)], base, tag)
 
-    def upsert(self, rows: DataFrame, *, obsolete: DataFrame | None = None, tag: str | None = None) -> int:
-        """Insert new keys and overwrite existing ones; ``rows`` has one row per key.
+class DatedTable:
+    """A keyed table with a folder per UTC day.
 
-        Rows whose key is in ``obsolete`` disappear in the same change.  Only
-        segments that hold one of the keys are rewritten.  Upserting the same
-        rows again yields the same table.
-        """
-        base, entries = self._latest()
-        if tag is not None and _TAG + tag in entries:
-            return base
-        gone = rows.select(*self.key)
-        if obsolete is not None:
-            gone = gone.unionByName(obsolete.select(*self.key))
-        found = self._near(entries, gone).join(gone, self.key, "left_semi").select("seg").distinct()
-        touched = [r.seg for r in found.collect()]
-        kept = self._read_segments(touched).drop("seg").join(gone, self.key, "left_anti")
-        merged = kept.unionByName(rows.select(*self.schema.fieldNames()))
-        written = self._write_segment(merged, max(map(_level, touched), default=0))
-        return self._change([*[e for e in entries if e not in touched], written], base, tag)
+    ``start_ms`` gives the time, in epoch ms, that decides a row's day.  It must
+    follow from the key, so that a row and its update share a day.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str], start_ms: Column):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+        date = F.date_from_unix_date(F.floor(start_ms / DAY_MS).cast("int")).cast("string")
+        self._day = F.coalesce(date, F.lit(NO_DAY)).alias("day")
+
+    def _read(self, path: str) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("day", T.StringType())])
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
-def _without_tags(entries: Sequence[str]) -> list[str]:
-    return [e for e in entries if not e.startswith(_TAG)]
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self.path).drop("day")
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.fieldNames(), self._day)
 
-def _level(segment: str) -> int:
-    return int(segment[1:].split("-")[0])
+    def _overwrite(self, rows: DataFrame, path: str) -> None:
+        """Write rows into the folders of their days, whose former content goes."""
+        spread = rows.hint("rebalance", "day")
+        spread.write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    def fill(self, rows: DataFrame) -> None:
+        """Write the first rows."""
+        self._overwrite(self._dated(rows), self.path)
+
+    def upsert(self, rows: DataFrame, *, obsolete: DataFrame | None = None, change: str | None = None) -> None:
+        """Insert new keys and overwrite existing ones; ``rows`` has one row per key.
+
+        Rows whose key is in ``obsolete`` disappear.  The days' new content is
+        written to a folder beside the table first.  A change that is named, and
+        broke off after that, is finished from there when it is made again.
+        Without a name it is simply made again, which leads to the same rows.
+        """
+        staged = f"{self.path}-changes/{change or uuid.uuid4().hex}"
+        gone = rows.select(*self.key, self._day)
+        if obsolete is not None:
+            gone = gone.union(obsolete.select(*self.key, self._day))
+        days = [r.day for r in gone.select("day").distinct().collect()]
+        if not path_exists(self.spark, f"{staged}/_SUCCESS"):
+            kept = self._read(self.path).where(F.col("day").isin(days)).join(gone.drop("day"), self.key, "left_anti")
+            self._overwrite(kept.select(*self.schema.fieldNames(), "day").union(self._dated(rows)), staged)
+        changed = self._read(staged)
+        self._overwrite(changed, self.path)
+        filled = {r.day for r in changed.select("day").distinct().collect()}
+        for day in set(days) - filled:
+            # All rows of the day were obsolete.
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.path}/day={day}")

@@ -12,9 +12,9 @@ share the same checkpoint folder:
   record id into the quarantine table.
 
 Both sinks are idempotent per micro-batch, so a query restarted from its
-checkpoint neither loses nor doubles rows.  The results table is a keyed
-Parquet table in the shared folder or a JDBC table; plain inserts over JDBC need
-a target with a ``batch_log`` for this.
+checkpoint neither loses nor doubles rows.  The results table is a Parquet
+folder (``BatchFolders`` for plain inserts, ``DatedTable`` for upserts) or a JDBC
+table; plain inserts over JDBC need a target with a ``batch_log`` for this.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapwise.config import JDBC_FLUSH_INTERVAL, JDBC_MAX_RETRIES, SessionSettings
@@ -32,13 +33,14 @@ from gapwise.operators import sessions as S
 from gapwise.operators.merge import split_refused
 from gapwise.schemas import (
     AGGREGATED_COUNT_KEY,
+    AGGREGATED_COUNT_SCHEMA,
     REJECT_SCHEMA,
     SESSION_RESULT_KEY,
     SESSION_RESULT_SCHEMA,
 )
 from gapwise.sinks import jdbc
 from gapwise.sinks.console import format_sessions, print_on_executors
-from gapwise.sinks.tables import DuplicateKeyError, ParquetTable
+from gapwise.sinks.tables import BatchFolders, DatedTable, DuplicateKeyError
 from gapwise.streaming.sessions import (
     closed_sessions,
     decode_stream,
@@ -83,11 +85,11 @@ class SessionStreamJob:
 
     records: DataFrame
     checkpoint_dir: str
-    results: ParquetTable | jdbc.JdbcTarget
+    results: BatchFolders | DatedTable | jdbc.JdbcTarget
     shape: OutputShape = SESSION_RESULTS
     mode: str = "append"  # "append" (plain insert) or "upsert"
-    quarantine: ParquetTable | None = None
-    set_aside: ParquetTable | None = None
+    quarantine: BatchFolders | None = None
+    set_aside: BatchFolders | None = None
     console: bool = False
     settings: SessionSettings = field(default_factory=SessionSettings)
     trigger_interval: str = JDBC_FLUSH_INTERVAL
@@ -117,7 +119,7 @@ class SessionStreamJob:
         elif self.mode == "upsert":
             self.results.upsert(rows)
         else:
-            self.results.append(rows, tag=tag)
+            self.results.append(rows, tag)
 
     def _sink_sessions(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.shape.project(batch).persist()
@@ -129,7 +131,7 @@ class SessionStreamJob:
             if self.shape.id_column is not None:
                 accepted, refused = split_refused(rows, self.shape.id_column)
                 if self.set_aside is not None and not refused.isEmpty():
-                    self.set_aside.insert_new(refused, tag=f"aside-{batch_id}")
+                    self.set_aside.insert_new(refused, f"aside-{batch_id}")
             else:
                 accepted = rows
             self._write_results(accepted, batch_id)
@@ -142,7 +144,7 @@ class SessionStreamJob:
         rows = batch.dropDuplicates(["topic", "partition", "offset"]).persist()
         try:
             if not rows.isEmpty():
-                self.quarantine.insert_new(rows, tag=f"quarantine-{batch_id}")
+                self.quarantine.insert_new(rows, f"quarantine-{batch_id}")
         finally:
             rows.unpersist()
 
@@ -201,9 +203,22 @@ class SessionStreamJob:
         self.queries = []
 
 
-def results_table(spark, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
+def results_table(spark, path: str) -> BatchFolders:
+    """Session results, for plain inserts."""
+    return BatchFolders(spark, path, SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
 
 
-def quarantine_table(spark, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, REJECT_SCHEMA, ("topic", "partition", "offset"))
+def updated_results_table(spark, path: str) -> DatedTable:
+    """Session results, for upserts."""
+    return DatedTable(spark, path, SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY, F.unix_millis("session_start_time"))
+
+
+def updated_counts_table(spark, path: str) -> DatedTable:
+    """Aggregated counts, for upserts; the session's start is the last part of its key."""
+    start = F.substring_index("group_key", "_", -1).try_cast("long")
+    return DatedTable(spark, path, AGGREGATED_COUNT_SCHEMA, AGGREGATED_COUNT_KEY, start)
+
+
+def quarantine_table(spark, path: str) -> BatchFolders:
+    """Refused records with their reasons."""
+    return BatchFolders(spark, path, REJECT_SCHEMA, ("topic", "partition", "offset"))

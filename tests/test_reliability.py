@@ -11,10 +11,9 @@ from gapwise.config import MAX_EVENT_MS, MIN_EVENT_MS
 from gapwise.functions.formatting import start_time_text
 from gapwise.operators import decode
 from gapwise.plans import batch, inputs, replays
-from gapwise.schemas import RECORD_SCHEMA, SESSION_RESULT_KEY, SESSION_RESULT_SCHEMA
+from gapwise.schemas import RECORD_SCHEMA
 from gapwise.sinks import topic as sink_topic
 from gapwise.sinks.jdbc import session_results_ddl
-from gapwise.sinks.tables import ParquetTable
 from gapwise.sources.topic import declared_columns
 from gapwise.streaming import jobs
 from gapwise.streaming.sessions import run_until_quiet
@@ -28,21 +27,6 @@ def records(spark, events):
     return spark.createDataFrame(rows, RECORD_SCHEMA)
 
 
-def session(spark, user):
-    return spark.createDataFrame([(user, 1, datetime(2026, 3, 1))], SESSION_RESULT_SCHEMA)
-
-
-def test_overlapping_writers_lose_nothing(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path / "t"), SESSION_RESULT_SCHEMA, SESSION_RESULT_KEY)
-    table.replace(session(spark, "a"))
-    base, segments = table._latest()
-    slow = table._write_segment(session(spark, "b"))
-    table.append(session(spark, "c"))
-    with pytest.raises(RuntimeError):
-        table._commit([*segments, slow], base)
-    assert {r.user_id for r in table.read().collect()} == {"a", "c"}
-
-
 def test_published_records_can_be_consumed(spark, small_dir, tmp_path):
     published = batch.publish_typed_events(spark, small_dir, str(tmp_path / "out"))
     assert published.columns == ["key", "value"]
@@ -87,8 +71,8 @@ def test_a_failed_write_is_tried_again(spark, monkeypatch):
     calls = []
 
     class Table:
-        def append(self, rows, tag):
-            calls.append(tag)
+        def append(self, rows, batch):
+            calls.append(batch)
             if len(calls) < 3:
                 raise OSError("made-up failure")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gapwise.operators import sessions as S
 from gapwise.schemas import RECORD_SCHEMA
-from gapwise.sinks.tables import ParquetTable
 from gapwise.sources.topic import read_record_stream
 from gapwise.streaming import jobs
 from gapwise.streaming.sessions import closed_sessions, decode_stream, watermarked_events
@@ -113,7 +112,7 @@ def test_stream_job_restart_equals_uninterrupted(spark, tmp_path, odd_dir):
     path = os.path.join(odd_dir, "activity_records.parquet")
 
     def run(folder, restarts):
-        table = jobs.results_table(spark, str(folder / "results"))
+        table = jobs.updated_results_table(spark, str(folder / "results"))
         for i in range(restarts + 1):
             job = jobs.SessionStreamJob(
                 records=read_record_stream(spark, path),
