@@ -56,6 +56,18 @@ class SessionSettings:
         return f"{self.watermark_delay_ms} milliseconds"
 
 
+def hadoop_file(spark: SparkSession, path: str):
+    """The file system of a path, whichever Spark can reach, and the path on it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    files, place = hadoop_file(spark, path)
+    return files.exists(place)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder for checkpoints and written tables.
 

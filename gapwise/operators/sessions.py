@@ -211,6 +211,27 @@ def user_session_summary(
     )
 
 
+def listed_event(time: str) -> Column:
+    """An event as per-session functions see it; lists are sorted in this order."""
+    return F.struct(F.col(time).alias("timestamp_ms"), "partition", "offset", "url")
+
+
+def with_session_function(sessions: DataFrame, fn: Callable[[Column], dict[str, Column]], events: str = "_events") -> DataFrame:
+    """Run a per-session function over sessions that hold the list of their events."""
+    return sessions.select(
+        "user_id",
+        F.timestamp_millis("start_ms").alias("session_start_time"),
+        F.timestamp_millis("end_ms").alias("session_end_time"),
+        "total_clicks",
+        *[col.alias(name) for name, col in fn(F.sort_array(events)).items()],
+    )
+
+
+def event_list(events: Column) -> dict[str, Column]:
+    """A per-session function that returns the events themselves, with time and URL."""
+    return {"events": F.transform(events, lambda e: F.struct(e["timestamp_ms"].alias("timestamp_ms"), e["url"].alias("url")))}
+
+
 def apply_to_sessions(
     events: DataFrame,
     fn: Callable[[Column], dict[str, Column]],
@@ -227,14 +248,6 @@ def apply_to_sessions(
     count, plus ``fn``'s columns.  The list of one session is one row, so it
     grows with that session's length.
     """
-    event = F.struct(F.col("_ms").alias("timestamp_ms"), "partition", "offset", "url")
-    lists = Measure(F.collect_list(event), lambda name: F.flatten(F.collect_list(name)), ("partition", "offset", "url"))
+    lists = Measure(F.collect_list(listed_event("_ms")), lambda name: F.flatten(F.collect_list(name)), ("partition", "offset", "url"))
     sessions = sessionize(events, settings, distinct_by=distinct_by, measures={"_events": lists})
-    extra = fn(F.sort_array("_events"))
-    return sessions.select(
-        "user_id",
-        F.timestamp_millis("start_ms").alias("session_start_time"),
-        F.timestamp_millis("end_ms").alias("session_end_time"),
-        "total_clicks",
-        *[col.alias(name) for name, col in extra.items()],
-    )
+    return with_session_function(sessions, fn)

@@ -164,16 +164,7 @@ def user_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with its full, ordered event list (time and URL)."""
-    return S.apply_to_sessions(
-        valid_activity(spark, data_dir),
-        lambda evs: {
-            "events": F.transform(
-                evs, lambda e: F.struct(e["timestamp_ms"].alias("timestamp_ms"), e["url"].alias("url"))
-            )
-        },
-        FIVE_SECONDS,
-        distinct_by=decode.RECORD_ID,
-    )
+    return S.apply_to_sessions(valid_activity(spark, data_dir), S.event_list, FIVE_SECONDS, distinct_by=decode.RECORD_ID)
 
 
 def page_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapwise.config import SessionSettings, new_run_dir
+from gapwise.config import SessionSettings, new_run_dir, path_exists
 from gapwise.operators import decode, merge
 from gapwise.operators import sessions as S
 from gapwise.plans import inputs
 from gapwise.plans.batch import reused
 from gapwise.schemas import REJECT_SCHEMA, SESSION_RESULT_KEY, SESSION_RESULT_SCHEMA
-from gapwise.sinks.tables import BatchFolders, DatedTable, path_exists
+from gapwise.sinks.tables import BatchFolders, DatedTable
 
 DAY_US = 86_400_000_000
 RESULT_SCHEMA = T.StructType([*SESSION_RESULT_SCHEMA.fields, T.StructField("revised_on", T.DateType())])

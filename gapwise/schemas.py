@@ -95,6 +95,15 @@ SESSION_WINDOW_SCHEMA = T.StructType(
         T.StructField("total_clicks", T.LongType()),
     ]
 )
+SESSION_EVENTS_SCHEMA = T.StructType(
+    [
+        *SESSION_WINDOW_SCHEMA.fields,
+        T.StructField(
+            "events",
+            T.ArrayType(T.StructType([T.StructField("timestamp_ms", T.LongType()), T.StructField("url", T.StringType())])),
+        ),
+    ]
+)
 SESSION_DURATION_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.StringType()),

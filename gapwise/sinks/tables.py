@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapwise.config import path_exists
+
 DAY_MS = 86_400_000
 # The folder of rows whose day is unknown.
 NO_DAY = "none"
@@ -29,12 +31,6 @@ class DuplicateKeyError(RuntimeError):
     """Raised when a plain insert meets a key the table already holds."""
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can reach."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
-
-
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and read them back."""
     rows.write.parquet(path)

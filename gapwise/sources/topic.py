@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapwise.config import hadoop_file
 from gapwise.schemas import RECORD_SCHEMA
 
 DEFAULT_TOPIC = "user_activity"
@@ -47,10 +48,11 @@ def kafka_options(
     return opts
 
 
-def _split(path: str) -> tuple[str, str | None]:
+def _split(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A folder to watch and an optional file-name filter for one file."""
-    if path.endswith(".parquet") and os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
+    files, place = hadoop_file(spark, path)
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        return os.path.split(path)
     return path, None
 
 
@@ -67,7 +69,7 @@ def read_record_stream(
     A single file is watched through its folder with a file-name filter.  Each
     file is read once; the files read are tracked in the query checkpoint.
     """
-    folder, name = _split(path)
+    folder, name = _split(spark, path)
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)

@@ -24,7 +24,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,6 +67,7 @@ class OutputShape:
     project: Callable[[DataFrame], DataFrame]
     id_column: str | None  # column the table length-checks, or None
     key: tuple[str, ...]
+    gathered: dict[str, Column] = field(default_factory=dict)  # what the stream keeps of each session's events
 
 
 def _durations(df: DataFrame) -> DataFrame:
@@ -79,6 +80,15 @@ SESSION_WINDOWS = OutputShape("session_windows", S.session_windows, None, SESSIO
 SESSION_DURATIONS = OutputShape("session_durations", _durations, None, SESSION_RESULT_KEY)
 
 
+def session_function(fn: Callable[[Column], dict[str, Column]]) -> OutputShape:
+    """Output of a per-session function, which gets the sorted events of each closed session.
+
+    ``fn`` is as for :func:`gapwise.operators.sessions.apply_to_sessions`.
+    """
+    lists = {"_events": F.collect_list(S.listed_event("timestamp_ms"))}
+    return OutputShape("session_function", lambda rows: S.with_session_function(rows, fn), None, SESSION_RESULT_KEY, lists)
+
+
 @dataclass
 class SessionStreamJob:
     """A session stream from a record stream to a results table and a quarantine."""
@@ -168,7 +178,7 @@ class SessionStreamJob:
     def _start(self) -> list[StreamingQuery]:
         decoded = decode_stream(self.records)
         events = watermarked_events(decoded.events, self.settings, dedupe=self.dedupe_records)
-        emitted = closed_sessions(events, self.settings)
+        emitted = closed_sessions(events, self.settings, gathered=self.shape.gathered)
         sessions_q = self._trigger(
             emitted.writeStream.outputMode("append")
             .foreachBatch(self._sink_sessions)

@@ -26,7 +26,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,19 +83,27 @@ def watermarked_events(
     return timed
 
 
-def closed_sessions(events: DataFrame, settings: SessionSettings = SessionSettings()) -> DataFrame:
+def closed_sessions(
+    events: DataFrame, settings: SessionSettings = SessionSettings(), *, gathered: dict[str, Column] | None = None
+) -> DataFrame:
     """Sessions emitted once each, when the watermark passes their end.
 
     ``events`` is the output of :func:`watermarked_events`.  Returns
-    ``user_id, start_ms, end_ms, total_clicks`` for append output mode.
+    ``user_id, start_ms, end_ms, total_clicks`` for append output mode, and a
+    column for each aggregate in ``gathered``.  What an aggregate gathers is
+    part of the stream's state until its session closes.
     """
+    gathered = gathered or {}
     window = F.session_window(F.col("_clock"), settings.gap_interval)
-    counted = events.groupBy("user_id", window.alias("_w")).agg(F.count(F.lit(1)).alias("total_clicks"))
+    counted = events.groupBy("user_id", window.alias("_w")).agg(
+        F.count(F.lit(1)).alias("total_clicks"), *[column.alias(name) for name, column in gathered.items()]
+    )
     return counted.select(
         "user_id",
         clock_to_epoch_ms(F.col("_w.start")).alias("start_ms"),
         clock_to_epoch_ms(F.col("_w.end")).alias("end_ms"),
         "total_clicks",
+        *gathered,
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 import brute
 from gapwise.plans import batch, inputs, streams
+from gapwise.sources.topic import read_record_stream
 
 GAP = DELAY = 5_000
 MAX_ID = 255
@@ -86,3 +88,48 @@ def test_streamed_records_are_stored_once(spark, odd_dir):
     distinct = inputs.activity_records(spark, odd_dir).distinct()
     assert stored.count() == distinct.count() > 0
     assert stored.exceptAll(distinct.select(*stored.columns)).count() == 0
+
+
+def _event_lists(frame):
+    times = (F.unix_millis("session_start_time").alias("start"), F.unix_millis("session_end_time").alias("end"))
+    rows = frame.select("user_id", *times, "total_clicks", "events").collect()
+    return {(r.user_id, r.start): (r.end, r.total_clicks, [tuple(e) for e in r.events]) for r in rows}
+
+
+def _listed(records, sessions):
+    """Sessions with their events in order of time, partition and offset."""
+    found = {}
+    ordered = sorted((user, ms, r["partition"], r["offset"], brute.parse_value(r["value"])[2]) for user, ms, r in records)
+    for (user, start), (end, n) in sessions.items():
+        low, high = (bisect.bisect_left(ordered, (user, ms)) for ms in (start, end))
+        found[user, start] = (end, n, [(e[1], e[4]) for e in ordered[low:high]])
+    return found
+
+
+def test_event_lists(spark, odd_dir, records, sessions):
+    assert _event_lists(batch.session_event_lists(spark, odd_dir)) == _listed(records, sessions)
+
+
+def test_streamed_event_lists(spark, odd_dir, records, closed):
+    assert _event_lists(streams.streamed_event_lists(spark, odd_dir)) == _listed(records, closed)
+
+
+def test_streamed_results_and_quarantine(spark, odd_dir, closed):
+    columns = ("user_id", F.unix_millis("session_start_time"), "total_clicks")
+    want = Counter((u, s, n) for (u, s), (_, n) in closed.items() if len(u) <= MAX_ID)
+    assert _tuples(streams.streamed_session_results(spark, odd_dir), *columns) == want
+
+
+def test_stored_and_finalized_results(spark, odd_dir, sessions):
+    columns = ("user_id", F.unix_millis("session_start_time"), "total_clicks")
+    want = Counter((u, s, n) for (u, s), (_, n) in sessions.items() if len(u) <= MAX_ID)
+    assert _tuples(batch.batch_session_results(spark, odd_dir), *columns) == want
+    assert _tuples(streams.finalized_sessions(spark, odd_dir), *columns) == want
+
+
+def test_a_single_file_named_by_a_url_can_be_streamed(spark, tmp_path, odd_dir):
+    inputs.activity_records(spark, odd_dir).limit(9).coalesce(1).write.parquet(str(tmp_path / "in"))
+    (file,) = (tmp_path / "in").glob("*.parquet")
+    query = read_record_stream(spark, file.as_uri()).writeStream.format("memory").queryName("one_file").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("one_file").count() == 9
