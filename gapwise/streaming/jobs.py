@@ -47,6 +47,7 @@ from gapwise.streaming.sessions import (
     run_until_quiet,
     watermarked_events,
 )
+from gapwise.streaming.silence import run_until_read, sessions_closed_by_silence
 
 
 # A task merges the sessions of a busy user before the shuffle, and state lives
@@ -104,6 +105,7 @@ class SessionStreamJob:
     settings: SessionSettings = field(default_factory=SessionSettings)
     trigger_interval: str = JDBC_FLUSH_INTERVAL
     available_now: bool = False  # one pass over what is there, then stop
+    silence_ms: int | None = None  # close all sessions after this time without newer events
     dedupe_records: bool = False  # drop copies in the stream; costs state and late events
     queries: list[StreamingQuery] = field(default_factory=list)
 
@@ -177,8 +179,11 @@ class SessionStreamJob:
 
     def _start(self) -> list[StreamingQuery]:
         decoded = decode_stream(self.records)
-        events = watermarked_events(decoded.events, self.settings, dedupe=self.dedupe_records)
-        emitted = closed_sessions(events, self.settings, gathered=self.shape.gathered)
+        if self.silence_ms is None:
+            events = watermarked_events(decoded.events, self.settings, dedupe=self.dedupe_records)
+            emitted = closed_sessions(events, self.settings, gathered=self.shape.gathered)
+        else:
+            emitted = sessions_closed_by_silence(decoded.events, self.settings, self.silence_ms)
         sessions_q = self._trigger(
             emitted.writeStream.outputMode("append")
             .foreachBatch(self._sink_sessions)
@@ -195,13 +200,15 @@ class SessionStreamJob:
         return self.queries
 
     def run_until_quiet(self) -> None:
-        """Start (if needed), consume all input, close what the watermark closes, stop."""
+        """Start (if needed), consume all input, close what the watermark (or silence) closes, stop."""
         if not self.queries:
             self.start()
         try:
             for q in self.queries:
                 if self.available_now:
                     q.awaitTermination()
+                elif self.silence_ms is not None and q is self.queries[0]:
+                    run_until_read(q, all_closed=True)
                 else:
                     run_until_quiet(q)
         finally:

@@ -127,6 +127,12 @@ def test_stored_and_finalized_results(spark, odd_dir, sessions):
     assert _tuples(streams.finalized_sessions(spark, odd_dir), *columns) == want
 
 
+def test_silence_closes_the_last_sessions(spark, odd_dir, sessions):
+    columns = ("user_id", F.unix_millis("session_start_time"), "total_clicks")
+    want = Counter((u, s, n) for (u, s), (_, n) in sessions.items() if len(u) <= MAX_ID)
+    assert _tuples(streams.sessions_closed_after_silence(spark, odd_dir, silence_ms=3_000), *columns) == want
+
+
 def test_a_single_file_named_by_a_url_can_be_streamed(spark, tmp_path, odd_dir):
     inputs.activity_records(spark, odd_dir).limit(9).coalesce(1).write.parquet(str(tmp_path / "in"))
     (file,) = (tmp_path / "in").glob("*.parquet")
