@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,8 +52,7 @@ class DailySessionTables:
         tag = f"day-{day}"
         if path_exists(records.sparkSession, f"{self.quarantine.path}/batch={tag}/_SUCCESS"):
             return
-        first, after = (F.timestamp_micros(F.lit(d * DAY_US)) for d in (day, day + 1))
-        arrived = records.where((F.col("timestamp") >= first) & (F.col("timestamp") < after))
+        arrived = records.where(on_day(day))
         classified = decode.classify_records(arrived)
         new = S.sessionize(decode.valid_events(classified), self.settings, distinct_by=decode.RECORD_ID)
         with reused(new.withColumn("revised_on", F.date_from_unix_date(F.lit(day)))) as new:
@@ -76,6 +75,12 @@ def _as_stored(sessions: DataFrame) -> DataFrame:
     return sessions.select("user_id", "total_clicks", "revised_on", *times)
 
 
+def on_day(day: int) -> Column:
+    """Whether a record arrived on a UTC day (days since 1970), in a form that skips files by their statistics."""
+    first, after = (F.timestamp_micros(F.lit(d * DAY_US)) for d in (day, day + 1))
+    return (F.col("timestamp") >= first) & (F.col("timestamp") < after)
+
+
 def arrival_days(records: DataFrame) -> list[int]:
     """The UTC days on which records arrived, as days since 1970, in order."""
     time = F.unix_micros("timestamp")

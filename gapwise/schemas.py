@@ -113,3 +113,14 @@ SESSION_DURATION_SCHEMA = T.StructType(
         T.StructField("total_clicks", T.LongType()),
     ]
 )
+
+# How many records of each load of the stream were valid, refused or too late.
+INTAKE_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("load_day", T.DateType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("valid_events", T.LongType()),
+        T.StructField("refused_records", T.LongType()),
+        T.StructField("late_events", T.LongType()),
+    ]
+)

@@ -56,6 +56,10 @@ class BatchFolders:
         """The rows of all batches."""
         return self._stored().drop("batch")
 
+    def read_others(self, batch: str) -> DataFrame:
+        """The rows of all batches but one."""
+        return self._stored().where(F.col("batch") != batch).drop("batch")
+
     def _write(self, rows: DataFrame, batch: str) -> None:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
@@ -63,14 +67,14 @@ class BatchFolders:
         """Plain insert: fails, writing nothing, if a key repeats or is in another batch."""
         keys = rows.select(*self.key)
         repeated = keys.groupBy(*self.key).count().where("count > 1")
-        others = self._stored().where(F.col("batch") != batch).select(*self.key)
+        others = self.read_others(batch).select(*self.key)
         if not repeated.isEmpty() or not others.join(keys, self.key, "left_semi").isEmpty():
             raise DuplicateKeyError(f"duplicate key {self.key} in insert into {self.path}")
         self._write(rows, batch)
 
     def insert_new(self, rows: DataFrame, batch: str) -> None:
         """Insert only rows whose key no other batch holds; ``rows`` has one row per key."""
-        others = self._stored().where(F.col("batch") != batch).select(*self.key)
+        others = self.read_others(batch).select(*self.key)
         self._write(rows.join(others, self.key, "left_anti"), batch)
 
 

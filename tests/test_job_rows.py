@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from gapwise.plans import batch, inputs, streams
+from gapwise.operators import decode
+from gapwise.plans import batch, inputs, replays, streams
 from gapwise.sources.topic import read_record_stream
+from gapwise.streaming.intake import RecordIntake
 
 GAP = DELAY = 5_000
 MAX_ID = 255
@@ -133,6 +135,33 @@ def test_silence_closes_the_last_sessions(spark, odd_dir, sessions):
     assert _tuples(streams.sessions_closed_after_silence(spark, odd_dir, silence_ms=3_000), *columns) == want
 
 
+def test_intake_report(spark, odd_dir, records):
+    rows = inputs.activity_records(spark, odd_dir).withColumn("timestamp", F.unix_micros("timestamp")).collect()
+    valid = {}
+    for _, ms, r in records:
+        valid.setdefault(r["timestamp"] // 86_400_000_000, []).append(ms)
+    want, newest = [], None
+    for day, n in sorted(Counter(r["timestamp"] // 86_400_000_000 for r in brute.distinct_records([r.asDict() for r in rows])).items()):
+        times = valid.get(day, [])
+        late = 0 if newest is None else sum(ms + GAP <= newest - DELAY for ms in times)
+        want.append((day, n, len(times), n - len(times), late))
+        newest = max([*times, *([newest] if newest is not None else [])], default=None)
+    report = replays.intake_report(spark, odd_dir)
+    assert sorted(_tuples(report, F.unix_date("load_day"), "records", "valid_events", "refused_records", "late_events")) == want
+    assert len(want) > 2 and sum(row[4] for row in want)
+
+
+def test_an_intake_stores_what_it_reports(spark, odd_dir, tmp_path):
+    intake, records = RecordIntake(spark, str(tmp_path)), inputs.activity_records(spark, odd_dir)
+    for batch in (0, 0):
+        intake.take(records, batch)
+    intake.take(records.limit(0), 1)
+    (row,) = intake.report().collect()
+    for stored, wanted in ((intake.events(), decode.parse_events(records)), (intake.refused(), decode.rejected_records(records))):
+        assert stored.exceptAll(wanted.select(*stored.columns)).count() == 0
+    assert (row.valid_events, row.refused_records) == (intake.events().count(), intake.refused().count())
+
+
 def test_a_single_file_named_by_a_url_can_be_streamed(spark, tmp_path, odd_dir):
     inputs.activity_records(spark, odd_dir).limit(9).coalesce(1).write.parquet(str(tmp_path / "in"))
     (file,) = (tmp_path / "in").glob("*.parquet")
