@@ -79,14 +79,16 @@ def render_step_by_step(turns: list[Turn], template: Template) -> list[Rendered]
     ``places`` has (turn, start, end) in code points.  A template that only
     appends gives one text.  One that rewrites history gives a new text at each
     turn where it does so; in it only turns from there on are located, so each
-    turn is located once.
+    turn is located once.  A turn that the template holds back is located when a
+    later one brings it along; one that it leaves out has no place.
     """
     return list(_rendered(turns, template))
 
 
 def _rendered(turns: list[Turn], template: Template) -> Iterator[Rendered]:
     current = Rendered(template([]), [], False)
-    for k, (role, content) in enumerate(turns):
+    held: list[int] = []
+    for k in range(len(turns)):
         whole = template(turns[: k + 1])
         if not whole.startswith(current.text):
             if current.places:
@@ -95,12 +97,18 @@ def _rendered(turns: list[Turn], template: Template) -> Iterator[Rendered]:
             current = Rendered("", [], True)
         else:
             common = len(current.text)
-        probe = template([*turns[:k], (role, _PROBE)])
-        before = probe.find(_PROBE, common)
-        if before < 0:
-            before = probe.rindex(_PROBE)
         current.text = whole
-        current.places.append((k, before, len(whole) - (len(probe) - before - 1)))
+        found = []
+        for j in [*held, k]:
+            probe = template([*turns[:j], (turns[j][0], _PROBE), *turns[j + 1 : k + 1]])
+            before = probe.find(_PROBE, common)
+            if before < 0:
+                before = probe.rfind(_PROBE)
+            if before >= 0:
+                found.append((j, before, len(whole) - (len(probe) - before - 1)))
+        current.places += found
+        # What the next turn shown does not bring along has been left out.
+        held = [] if found and found[-1][0] == k else [*held, k]
     if current.places:
         yield current
 

@@ -16,7 +16,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,7 +93,7 @@ def link_documents(
     one document, and rows without an id are known by a hash of their text.
     """
     bands, rows = choose_bands(similarity, recall)
-    docs = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
+    docs = docs.select(_known_id().alias("doc_id"), "text")
     added = T.StructType([T.StructField("content", T.StringType()), T.StructField("bands", T.ArrayType(T.LongType()))])
 
     def make(texts: list[str]) -> list[list]:
@@ -216,11 +216,22 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _known_id() -> Column:
+    """The id of a document, or a hash of its text.  The hash of a null would be a small number, which may be an id."""
+    return F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The documents without those that are linked to one with a smaller id, with their own columns."""
-    classes = link_documents(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
-    rows = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("kept_id"), F.struct("*").alias("row"))
-    return rows.join(classes, "kept_id").dropDuplicates(["kept_id"]).select("row.*")
+    """The documents without those that are linked to one with a smaller id, with their own columns.
+
+    Of rows that repeat an id one stays.  Rows with neither an id nor words
+    cannot be told apart or compared, so all of them stay.
+    """
+    wordless = F.col("doc_id").isNull() & ~F.coalesce("text", F.lit("")).rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]")
+    known = docs.where(~wordless)
+    classes = link_documents(known).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
+    rows = known.select(_known_id().alias("kept_id"), F.struct("*").alias("row"))
+    return rows.join(classes, "kept_id").dropDuplicates(["kept_id"]).select("row.*").union(docs.where(wordless))
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def shard_of(key: Column, shards: int, seed: int = SEED) -> Column:
 def write_shards(
     docs: DataFrame, path: str, *, shards: int = SHARDS, key: str = "doc_id", text: str = "text",
     bucket_bytes: int = BUCKET_BYTES, seed: int = SEED,
-) -> None:
+) -> T.StructType:
     """Write all rows as Parquet into ``path/shard=N``, each shard in random order.
 
     Adds ``bucket`` and ``place``, which together give a row's position in its
@@ -47,6 +47,7 @@ def write_shards(
     give the same order.  Rows with a null key share a shard.  Existing columns
     of these names are replaced.  A bucket that repeated rows make too large
     is shuffled in parts, which is enough: rows reach it in hash order.
+    Returns the schema of the shards, with which an empty table can be read too.
     """
     docs = docs.drop("shard", "bucket", "place")
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 8)).first()[0] or 0
@@ -85,11 +86,12 @@ def write_shards(
 
     shuffled = parts.mapInArrow(run, schema)
     shuffled.sortWithinPartitions("shard", "bucket", "place").write.partitionBy("shard").parquet(path)
+    return schema
 
 
-def read_shards(spark: SparkSession, path: str, columns: list[Column]) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, schema: T.StructType, columns: list[Column]) -> DataFrame:
     """Selected columns of written shards, with ``shard`` and ``slot``, the row's position in its shard from 0."""
-    rows = spark.read.parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
     sizes = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("n")
     starts = sizes.select("shard", "bucket", before.alias("first"))
@@ -100,7 +102,7 @@ def read_shards(spark: SparkSession, path: str, columns: list[Column]) -> DataFr
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document of a corpus, as read back from the written shards."""
     path = f"{new_run_dir(spark, 'shards')}/documents"
-    write_shards(read_table(spark, data_dir, "documents"), path)
+    schema = write_shards(read_table(spark, data_dir, "documents"), path)
     text = F.coalesce("text", F.lit(""))
     columns = [
         F.col("doc_id"),
@@ -109,4 +111,4 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
         shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     ]
-    return read_shards(spark, path, columns).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+    return read_shards(spark, path, schema, columns).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

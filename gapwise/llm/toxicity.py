@@ -100,9 +100,9 @@ class FeatureMaker:
         words = np.maximum(count, 1)
         near = np.append(0.0, np.cumsum(person))
         at = np.arange(len(person))
-        addressed = near[np.minimum(at + NEAR_WORDS + 1, len(at))] > near[np.maximum(at - NEAR_WORDS, 0)]
+        owner_start, owner_end = (np.repeat(b, np.diff(bounds)) for b in (bounds[:-1], bounds[1:]))
+        addressed = near[np.minimum(at + NEAR_WORDS + 1, owner_end)] > near[np.maximum(at - NEAR_WORDS, owner_start)]
         sums = np.append(0.0, np.cumsum(strong))
-        owner_end = np.repeat(bounds[1:], np.diff(bounds))
         in_window = sums[np.minimum(at + WINDOW_WORDS, owner_end)] - sums[:-1]
         most = np.zeros(len(texts))
         filled = np.flatnonzero(np.diff(bounds))

@@ -17,10 +17,11 @@ from itertools import groupby
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.config import new_run_dir
+from gapwise.functions.formatting import utc_wall_time
 from gapwise.llm.common import slices
 
 MAX_RECORDS_PER_FILE = 10_000
@@ -92,6 +93,12 @@ def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at += len(_END)
 
 
+def _utc_text(time: Column) -> Column:
+    """A time as archives write it, whatever the session's time zone."""
+    second = F.floor(F.unix_micros(time) / 1_000_000) * 1_000
+    return F.concat(F.translate(utc_wall_time(second).cast("string"), " ", "T"), F.lit("Z"))
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write one WARC record per row of ``page_id, url, html, captured_at`` (a timestamp).
 
@@ -105,7 +112,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     newest = payloads.groupBy("payload").agg(F.max("page_id").alias("newest"), F.count("*").alias("n")).where("n > 1")
     revisits = payloads.join(newest, "payload").where("page_id < newest").select("page_id", F.col("newest").alias("refers_to")).distinct()
     rows = pages.join(revisits, "page_id", "left").select(
-        "page_id", "url", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"), "html", "refers_to"
+        "page_id", "url", _utc_text(F.col("captured_at")).alias("captured_at"), "html", "refers_to"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,3 +56,21 @@ def test_other_templates_see_long_conversations_whole(spark):
     made = sorted(c.format_conversations(frame, template).collect(), key=lambda r: r.piece)
     assert [(r.part, r.piece, r.text, r.rewritten) for r in made] == [(0, 0, template(said[:299]), False), (0, 1, template(said), True)]
     assert [r.text[a:b] for r in made for a, b in r.loss] == [t for role, t in said if role == "assistant"]
+
+
+def test_turns_that_a_template_holds_back_or_leaves_out():
+    # This made-up template puts the system turn into the next user turn, and skips tool turns.
+    def template(said):
+        text, system = "", ""
+        for role, content in said:
+            if role == "system":
+                system = f"({content})"
+            elif role != "tool":
+                text += f"<{role}:{system if role == 'user' else ''}{content}>"
+                system = "" if role == "user" else system
+        return text
+
+    said = [("system", "be kind"), ("user", "hello"), ("tool", "42"), ("assistant", "yes"), ("user", "yes"), ("system", "unused")]
+    (made,) = c.render_step_by_step(said, template)
+    assert made.text == "<user:(be kind)hello><assistant:yes><user:yes>" and not made.rewritten
+    assert [(k, made.text[a:b]) for k, a, b in made.places] == [(0, "be kind"), (1, "hello"), (3, "yes"), (4, "yes")]

@@ -59,6 +59,13 @@ def test_empty_tables_and_missing_ids(spark):
     assert n.keep_one_of_each_class(docs).count() == 2
 
 
+def test_rows_without_id_and_words_push_out_no_document(spark):
+    # 42 is what a null hashes to.
+    rows = [(42, "a b c d e f"), (None, None), (None, None), (None, " ."), (7, None)]
+    kept = n.keep_one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows, key=str)
+
+
 def test_components_of_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (5, 5)], "a long, b long")
     got = {r.id: r.root for r in connected_components(links, "chain").collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from gapwise.llm import sharding as s
 
 
 def read(spark, docs, path, **options):
-    s.write_shards(docs, path, **options)
-    rows = s.read_shards(spark, path, [F.col("doc_id"), F.col("text")]).collect()
+    schema = s.write_shards(docs, path, **options)
+    rows = s.read_shards(spark, path, schema, [F.col("doc_id"), F.col("text")]).collect()
     return sorted((r.shard, r.slot, r.doc_id, r.text) for r in rows)
 
 
@@ -36,4 +37,13 @@ def test_one_more_shard_takes_rows_only_into_itself(spark):
 
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    s.write_shards(docs, str(tmp_path / "c"))
+    assert read(spark, docs, str(tmp_path / "c")) == []
+
+
+def test_columns_of_a_corpus(spark, tmp_path):
+    texts = {1: "é 😀", 2: "", 3: None, 4: "plain"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = s.sharded_documents(spark, str(tmp_path)).collect()
+    raw = {i: (t or "").encode() for i, t in texts.items()}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(b) + 8, zlib.crc32(b)) for i, b in raw.items()}
+    assert all(r.grown_shard in (r.shard, s.SHARDS) for r in rows)

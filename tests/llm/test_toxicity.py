@@ -50,3 +50,10 @@ def test_features():
     assert insult[names["second_person_near"]] > 0 and plain[names["second_person_near"]] == 0
     assert disguised[names["disguised_hits"]] > 0 and insult[names["disguised_hits"]] == 0
     assert not empty.any()
+
+
+def test_features_do_not_depend_on_neighbouring_texts():
+    made = t.FeatureMaker({"idiot": 1.0, "fool": 0.9})
+    texts = ["what an idiot", "you are nice", "", "you fool !", " IDIOT ", "your text"]
+    together = made.features(texts)
+    assert [made.features([text])[0].tolist() for text in texts] == together.tolist()

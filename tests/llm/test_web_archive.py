@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,3 +36,14 @@ def test_captures_survive_the_archive(spark, monkeypatch):
         assert (by_id[i].payload_bytes, by_id[i].payload_digest) == (len(payload), w.payload_digest(payload))
         assert by_id[i].record_type == ("revisit" if by_id[i].refers_to else "response")
     assert w.archived_captures(rows.where("false")).count() == 0
+
+
+def test_times_are_in_utc_whatever_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Clocks went back in New York between the last two.
+        seconds = [0, -1, 1_793_510_000, 1_793_513_600]
+        rows = spark.createDataFrame([(s,) for s in seconds], "s long").select(w._utc_text(F.timestamp_seconds("s")).alias("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.t for r in rows] == [datetime.fromtimestamp(s, timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ") for s in seconds]
