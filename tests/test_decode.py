@@ -14,7 +14,7 @@ from gapwise.functions.records import encode_value
 
 # (value, expected event or reason); the values are made up for the test.
 CASES = [
-    ("user_A,1678886401000,/login", ("user_A", 1678886401000, "/login")),
+    ("walker7,1772530215384,/maps?zoom=3", ("walker7", 1772530215384, "/maps?zoom=3")),
     (" a , 12 , /x ", ("a", 12, "/x")),
     ("\ta\t,\t12\t,/x\r\n", ("a", 12, "/x")),
     ("a,1,/x,,", ("a", 1, "/x")),
