@@ -13,7 +13,7 @@ import os
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.config import SessionSettings, new_run_dir
@@ -84,11 +84,16 @@ def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events encoded as keyed topic records (key user id, value user,ms,url)."""
-    typed = inputs.typed_events(spark, data_dir)
+    return encoded_events(inputs.typed_events(spark, data_dir))
+
+
+def encoded_events(typed: DataFrame, *others: Column) -> DataFrame:
+    """Typed events with a user and a time as keyed records, in a batch or a stream, with ``others`` beside them."""
     usable = typed.where(F.col("user_id").isNotNull() & F.col("timestamp_ms").isNotNull())
     return usable.select(
         encode_key(F.col("user_id")).alias("key"),
         encode_value(F.col("user_id"), F.col("timestamp_ms"), F.col("url")).alias("value"),
+        *others,
     )
 
 

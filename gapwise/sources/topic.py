@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from gapwise.config import hadoop_file
 from gapwise.schemas import RECORD_SCHEMA
@@ -62,15 +63,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_record_stream(
-    spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None, schema: T.StructType = RECORD_SCHEMA
 ) -> DataFrame:
-    """Exported topic records (Parquet files) as a stream with the declared schema.
+    """Exported topic records (Parquet files), or rows of another schema, as a stream.
 
     A single file is watched through its folder with a file-name filter.  Each
     file is read once; the files read are tracked in the query checkpoint.
     """
     folder, name = _split(spark, path)
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger is not None:

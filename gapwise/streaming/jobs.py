@@ -107,6 +107,9 @@ class SessionStreamJob:
     available_now: bool = False  # one pass over what is there, then stop
     silence_ms: int | None = None  # close all sessions after this time without newer events
     dedupe_records: bool = False  # drop copies in the stream; costs state and late events
+    emitted: DataFrame | None = None  # closed sessions, if they are not formed from ``records`` by one watermark
+    part: str = ""  # sets apart the batches of streams that write to the same tables
+    state_partitions: int | None = None  # fixed when the stream first starts
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def _write_results(self, rows: DataFrame, batch_id: int) -> None:
@@ -122,7 +125,7 @@ class SessionStreamJob:
                 time.sleep(0.1 * 2**attempt)
 
     def _write_once(self, rows: DataFrame, batch_id: int) -> None:
-        tag = f"{self.shape.name}-{batch_id}"
+        tag = f"{self.shape.name}-{self.part}{batch_id}"
         if isinstance(self.results, jdbc.JdbcTarget):
             if self.mode == "upsert":
                 jdbc.upsert(rows, self.results, self.shape.key)
@@ -143,7 +146,7 @@ class SessionStreamJob:
             if self.shape.id_column is not None:
                 accepted, refused = split_refused(rows, self.shape.id_column)
                 if self.set_aside is not None and not refused.isEmpty():
-                    self.set_aside.insert_new(refused, f"aside-{batch_id}")
+                    self.set_aside.insert_new(refused, f"aside-{self.part}{batch_id}")
             else:
                 accepted = rows
             self._write_results(accepted, batch_id)
@@ -156,7 +159,7 @@ class SessionStreamJob:
         rows = batch.dropDuplicates(["topic", "partition", "offset"]).persist()
         try:
             if not rows.isEmpty():
-                self.quarantine.insert_new(rows, f"quarantine-{batch_id}")
+                self.quarantine.insert_new(rows, f"quarantine-{self.part}{batch_id}")
         finally:
             rows.unpersist()
 
@@ -168,8 +171,11 @@ class SessionStreamJob:
     def start(self) -> list[StreamingQuery]:
         """Start the queries under ``STREAM_SETTINGS``; a query keeps the settings it started with."""
         conf = self.records.sparkSession.conf
-        before = {key: conf.get(key, None) for key in STREAM_SETTINGS}
-        for key, value in STREAM_SETTINGS.items():
+        settings = dict(STREAM_SETTINGS)
+        if self.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        before = {key: conf.get(key, None) for key in settings}
+        for key, value in settings.items():
             conf.set(key, value)
         try:
             return self._start()
@@ -179,7 +185,9 @@ class SessionStreamJob:
 
     def _start(self) -> list[StreamingQuery]:
         decoded = decode_stream(self.records)
-        if self.silence_ms is None:
+        if self.emitted is not None:
+            emitted = self.emitted
+        elif self.silence_ms is None:
             events = watermarked_events(decoded.events, self.settings, dedupe=self.dedupe_records)
             emitted = closed_sessions(events, self.settings, gathered=self.shape.gathered)
         else:
