@@ -2,7 +2,8 @@
 
 The benchmark's texts are cut into windows of consecutive words.  One
 Aho-Corasick automaton holds all windows, and each document's normalised text
-runs through it once.  Word positions lead from a match back to offsets in
+runs through it once.  Only a benchmark too large for one automaton is dealt
+into several, which read the documents one after the other.  Word positions lead from a match back to offsets in
 the original text.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters,
@@ -12,20 +13,22 @@ with A-Z lower-cased.  Punctuation, line breaks and spacing don't matter.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapwise.llm.common import add_text_columns, read_table
+from gapwise.llm.common import add_text_columns, read_table, written
 from gapwise.llm.shingles import NORMAL_BYTES
 
 WINDOW_WORDS = 10
 
-# Largest benchmark, in bytes of text, that is gathered for the automaton.
-MAX_BENCHMARK_BYTES = 64_000_000
+# Benchmark text, in bytes, that one automaton holds; it takes about 400 times as much memory.
+AUTOMATON_BYTES = 1_000_000
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 HIT_COLUMNS = T.StructType(
@@ -42,7 +45,7 @@ HIT_COLUMNS = T.StructType(
 
 
 def find_benchmark_text(
-    docs: DataFrame, benchmark: DataFrame, *, text: str = "text", window: int = WINDOW_WORDS
+    docs: DataFrame, benchmark: DataFrame, *, text: str = "text", window: int = WINDOW_WORDS, automaton_bytes: int = AUTOMATON_BYTES
 ) -> DataFrame:
     """Mark the words of each document that belong to a benchmark window.
 
@@ -57,26 +60,77 @@ def find_benchmark_text(
 
     Windows shared by several items count for each; items with a null id mark
     words but are not listed.  An empty benchmark marks nothing.  Rows are
-    independent, so repeated documents get equal results.  The automaton is
-    sent to every executor; a benchmark larger than ``MAX_BENCHMARK_BYTES``
-    raises ``ValueError`` instead of being cut.
+    independent, so repeated documents get equal results.
+
+    Each executor holds one automaton at a time, over about ``automaton_bytes``
+    of benchmark text (or one item, if that is longer).  With several, the
+    documents are written to the shared folder between them.
     """
-    spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text")).where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; at most {MAX_BENCHMARK_BYTES} fit in one automaton")
-    automaton = spark.sparkContext.broadcast(build_automaton(items.collect(), window))
+    parts = -(-size // automaton_bytes)
+    if parts <= 1:
+        return add_text_columns(docs, text, HIT_COLUMNS, _scanner(items, window, lambda n, ids, hits: (n, len_of(hits), ids, spans_of(hits))))
+    return _hits_of_several(docs, items, text, window, parts)
+
+
+def _scanner(items: DataFrame, window: int, shape: Callable) -> Callable:
+    """Send an automaton over the items to the executors, and give what it finds in texts the wanted shape."""
+    automaton = items.sparkSession.sparkContext.broadcast(build_automaton(items.collect(), window))
 
     def prepare():
         found = automaton.value
 
         def make(texts: list[str]) -> list[list]:
-            return [list(c) for c in zip(*[_scan(found, t) for t in texts], strict=True)]
+            return [list(c) for c in zip(*[shape(*_scan(found, t)) for t in texts], strict=True)]
 
         return make
 
-    return add_text_columns(docs, text, HIT_COLUMNS, prepare)
+    return prepare
+
+
+def _hits_of_several(docs: DataFrame, items: DataFrame, text: str, window: int, parts: int) -> DataFrame:
+    """Scan the documents with one automaton after the other, and unite what they find."""
+    names = {f.name.lower() for f in HIT_COLUMNS}
+    kept = [c for c in docs.columns if c.lower() not in names]
+    # The documents' columns are wrapped, so that no name clashes.
+    found = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))
+    for part in range(parts):
+        share = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
+        added = T.StructType.fromDDL(f"n_words long, ids_{part} array<string>, hits_{part} array<long>")
+        found = written(add_text_columns(found, "text", added, _scanner(share, window, lambda n, ids, hits: (n, ids, hits.ravel()))), "benchmark-hits")
+
+    @F.pandas_udf("n_hit long, hit_spans array<struct<start: long, end: long>>")
+    def united(all_hits: pd.Series) -> pd.DataFrame:
+        hits = [join_hits(h) for h in all_hits]
+        return pd.DataFrame({"n_hit": [len_of(h) for h in hits], "hit_spans": [spans_of(h) for h in hits]})
+
+    ids = F.array_sort(F.array_distinct(F.concat(*[f"ids_{k}" for k in range(parts)])))
+    hits = united(F.concat(*[f"hits_{k}" for k in range(parts)]))
+    rows = found.select("row", "n_words", ids.alias("item_ids"), hits.alias("hits"))
+    return rows.select("row.*", "n_words", "hits.n_hit", "item_ids", "hits.hit_spans")
+
+
+def join_hits(hits: np.ndarray) -> np.ndarray:
+    """Hit stretches of several automata as stretches that lie apart from each other."""
+    joined: list[list[int]] = []
+    for first, last, start, end in sorted(np.reshape(hits, (-1, 4)).tolist()):
+        if joined and first <= joined[-1][1]:
+            if last > joined[-1][1]:
+                joined[-1][1::2] = last, end
+        else:
+            joined.append([first, last, start, end])
+    return np.array(joined, np.int64).reshape(-1, 4)
+
+
+def len_of(hits: np.ndarray) -> int:
+    """Number of words in hit stretches."""
+    return int((hits[:, 1] - hits[:, 0]).sum())
+
+
+def spans_of(hits: np.ndarray) -> list[dict]:
+    """Hit stretches as code-point offsets."""
+    return [{"start": start, "end": end} for start, end in hits[:, 2:].tolist()]
 
 
 def build_automaton(items: list, window: int) -> ahocorasick.Automaton:
@@ -101,15 +155,17 @@ def words_of(text: str) -> list[str]:
     return [w.decode() for w in text.encode().translate(NORMAL_BYTES).split()]
 
 
-def _scan(automaton: ahocorasick.Automaton, text: str) -> tuple[int, int, list[str], list[dict]]:
+def _scan(automaton: ahocorasick.Automaton, text: str) -> tuple[int, list[str], np.ndarray]:
+    """A text's number of words, the items found in it, and its hit stretches: first word, word after the last, and their offsets."""
+    none = np.empty((0, 4), np.int64)
     raw = text.encode()
     words = raw.translate(NORMAL_BYTES).split()
     if not words or not len(automaton):
-        return len(words), 0, [], []
+        return len(words), [], none
     normal = f" {b' '.join(words).decode()} "
     matches = [(end, n, ids) for end, (n, ids) in automaton.iter(normal)]
     if not matches:
-        return len(words), 0, [], []
+        return len(words), [], none
     # A match ends on the space after its last word; count the words up to there.
     ends = np.cumsum([len(w.decode()) + 1 for w in words])
     last = np.searchsorted(ends, [m[0] for m in matches])
@@ -120,11 +176,11 @@ def _scan(automaton: ahocorasick.Automaton, text: str) -> tuple[int, int, list[s
     hit = np.cumsum(change[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
     places = [m.span() for m in _WORD.finditer(raw)]
-    spans = [
-        {"start": len(raw[: places[a][0]].decode()), "end": len(raw[: places[b - 1][1]].decode())}
+    hits = [
+        (a, b, len(raw[: places[a][0]].decode()), len(raw[: places[b - 1][1]].decode()))
         for a, b in zip(edges[::2], edges[1::2], strict=True)
     ]
-    return len(words), int(hit.sum()), sorted(set().union(*[m[2] for m in matches])), spans
+    return len(words), sorted(set().union(*[m[2] for m in matches])), np.array(hits, np.int64)
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

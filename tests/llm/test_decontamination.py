@@ -54,7 +54,11 @@ def test_clean_documents_keep_their_columns(spark, benchmark):
     assert d.clean_documents(docs.where("false"), benchmark).count() == 0
 
 
-def test_a_benchmark_too_large_to_send_is_refused(spark, benchmark, monkeypatch):
-    monkeypatch.setattr(d, "MAX_BENCHMARK_BYTES", 5)
-    with pytest.raises(ValueError):
-        d.find_benchmark_text(benchmark.selectExpr("item_id AS doc_id", "text"), benchmark)
+def test_several_automata_find_what_one_finds(spark, benchmark):
+    texts = [None, "", "one, two three four five six", "Été é x y z", "three four five six. one two three four five", "else"]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "row long, text string, n_hit string")
+    one, several = (d.find_benchmark_text(docs, benchmark, window=3, automaton_bytes=size) for size in (1_000, 20))
+    assert several.columns == one.columns
+    assert sorted(several.collect()) == sorted(one.collect())
+    joined = d.join_hits([4, 6, 20, 30, 0, 4, 0, 19, 1, 2, 5, 9, 8, 9, 40, 44])
+    assert joined.tolist() == [[0, 6, 0, 30], [8, 9, 40, 44]]
