@@ -15,7 +15,7 @@ import re
 import zlib
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -102,6 +102,29 @@ def sort_spans(spans: Iterable[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def covered(spans: Iterable[Span]) -> list[tuple[int, int]]:
+    """The stretches that spans cover, in order and apart from each other."""
+    found: list[tuple[int, int]] = []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if found and start <= found[-1][1]:
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((start, end))
+    return found
+
+
+def touched(pieces: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """For each piece in turn, the taken stretches that it overlaps; both are in order and apart from each other."""
+    first = 0
+    for start, end in pieces:
+        while first < len(taken) and taken[first][1] <= start:
+            first += 1
+        last = first
+        while last < len(taken) and taken[last][0] < end:
+            last += 1
+        yield taken[first:last]
+
+
 def stretches(text: str) -> list[tuple[int, int]]:
     """Stretches of text that can hold personal data: neighbouring words with a digit or an @ sign."""
     found: list[tuple[int, int]] = []
@@ -160,11 +183,11 @@ class Lattice:
     features: np.ndarray
 
 
-def build_lattice(text: str, start: int, end: int, taken: list[Span] = ()) -> Lattice:
-    """Candidates are runs of up to ``MAX_SPAN_TOKENS`` tokens with a digit or @, free of ``taken`` spans."""
+def build_lattice(text: str, start: int, end: int, taken: list[tuple[int, int]] = ()) -> Lattice:
+    """Candidates are runs of up to ``MAX_SPAN_TOKENS`` tokens with a digit or @, free of ``taken`` stretches."""
     cuts = [m.span() for m in _TOKEN.finditer(text, start, end)]
     marked = [any(c.isdigit() or c == "@" for c in text[a:b]) for a, b in cuts]
-    free = [not any(a < e and s < b for _, s, e in taken) for a, b in cuts]
+    free = [not found for found in touched(cuts, taken)]
     before = " ".join(re.findall(r"[a-z]+|[=:]", text[max(0, start - 24) : start].lower())[-3:])
     rows = []
     for i, (a, _) in enumerate(cuts):
@@ -251,31 +274,39 @@ class SpanField:
                 self.weights[_BUCKETS] = 0.0
 
 
-def training_examples(
-    texts: Iterable[str], per_kind: int = STRETCHES_PER_KIND, per_text: int = STRETCHES_PER_TEXT
-) -> list[tuple[Lattice, np.ndarray]]:
-    """Stretches of the texts with the spans that rules are sure of, in random order.
+def sure_stretches(text: str, per_text: int) -> list[dict]:
+    """The first ``per_text`` short stretches of each kind of example in a text, with the spans that rules are sure of."""
+    sure = sort_spans([*rule_spans(text), *[("secret", *m.span(1)) for m in _SECRET.finditer(text)]])
+    starts = [s[1] for s in sure]
+    here: Counter[str] = Counter()
+    found = []
+    for start, end in stretches(text):
+        if end - start > 200:
+            continue
+        inside = [s for s in sure[bisect_left(starts, start) : bisect_left(starts, end)] if s[2] <= end]
+        kinds = {s[0] for s in inside}
+        example = next((k for k in ("secret", "phone") if k in kinds), "other" if kinds else "plain")
+        if here[example] < per_text:
+            here[example] += 1
+            spans = [{"kind": k, "start": a - start, "end": b - start} for k, a, b in inside]
+            found.append({"example": example, "head": text[max(0, start - 24) : start], "body": text[start:end], "spans": spans})
+    return found
+
+
+_STRETCHES = "found array<struct<example string, head string, body string, spans array<struct<kind string, start int, end int>>>>"
 
-    Of each kind of example, the first ``per_text`` stretches of a text are
-    taken, until there are ``per_kind``.
-    """
+
+def training_examples(texts: Iterable[list], per_kind: int = STRETCHES_PER_KIND) -> list[tuple[Lattice, np.ndarray]]:
+    """What the field learns from the stretches of each text, in random order; up to ``per_kind`` of each kind of example."""
     examples = []
     taken: Counter[str] = Counter()
-    for text in texts:
-        sure = sort_spans([*rule_spans(text), *[("secret", *m.span(1)) for m in _SECRET.finditer(text)]])
-        starts = [s[1] for s in sure]
-        here: Counter[str] = Counter()
-        for start, end in stretches(text):
-            if end - start > 200:
-                continue
-            inside = [s for s in sure[bisect_left(starts, start) : bisect_left(starts, end)] if s[2] <= end]
-            kinds = {s[0] for s in inside}
-            example = next((k for k in ("secret", "phone") if k in kinds), "other" if kinds else "plain")
-            if here[example] >= per_text or taken[example] >= per_kind:
+    for found in texts:
+        for example, head, body, sure in found:
+            if taken[example] >= per_kind:
                 continue
-            here[example] += 1
             taken[example] += 1
-            versions = [(text[max(0, start - 24) : start], text[start:end], [(k, a - start, b - start) for k, a, b in inside])]
+            inside = [tuple(s) for s in sure]
+            versions = [(head, body, inside)]
             if len(inside) == 1 and inside[0][0] == "phone":
                 # The same number as it is written without its plus sign.
                 head, body, [(kind, a, b)] = versions[0]
@@ -298,12 +329,10 @@ def training_examples(
 def added_spans(field: SpanField, text: str, ruled: list[Span]) -> list[Span]:
     """The spans that the random field finds beside those of the rules."""
     spans = []
-    for start, end in stretches(text):
-        near = [s for s in ruled if s[1] < end and start < s[2]]
-        rest = text[start:end]
-        for _, a, b in near:
-            rest = rest[: max(0, a - start)] + " " * (min(b, end) - max(a, start)) + rest[min(b, end) - start :]
-        if _MARK.search(rest):
+    parts = stretches(text)
+    for (start, end), near in zip(parts, touched(parts, covered(ruled)), strict=True):
+        edges = [start, *[place for stretch in near for place in stretch], end]
+        if any(_MARK.search(text, a, b) for a, b in zip(edges[::2], edges[1::2], strict=True)):
             lattice = build_lattice(text, start, end, near)
             spans += [(KINDS[kind], lattice.starts[k], lattice.ends[k]) for k, kind in field.best(lattice, MARGIN)]
     return spans
@@ -325,7 +354,8 @@ def train_field(
     ``per_text`` of a kind from one text, so long texts full of numbers leave
     room for others.
 
-    Hashes are compared first, so that only the chosen texts reach the driver.
+    Hashes are compared first, so that only the chosen texts are cut, and only
+    their short stretches reach the driver.
     Without such texts the field is empty and adds nothing.
     """
     marked = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where(F.col("text").rlike(_EXAMPLES["plain"]))
@@ -334,9 +364,10 @@ def train_field(
     first = [marked.where(f).select("hash").distinct().orderBy("hash").limit(share).select(F.lit(k).alias("kind"), "hash") for k, f in fits.items()]
     lasts = reduce(DataFrame.union, first).groupBy("kind").agg(F.max("hash").alias("last")).collect()
     chosen = reduce(lambda a, b: a | b, [(F.col("hash") <= F.lit(r.last)) & fits[r.kind] for r in lasts], F.lit(False))
-    rows = marked.where(chosen).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
+    rows = marked.where(chosen).groupBy("hash").agg(F.min("text").alias("text"))
+    cut = add_text_columns(rows, "text", T.StructType.fromDDL(_STRETCHES), lambda: lambda texts: [[sure_stretches(t, per_text) for t in texts]])
     field = SpanField()
-    field.fit(training_examples((r.text for r in rows), per_kind, per_text))
+    field.fit(training_examples((r.found for r in cut.select("hash", "found").orderBy("hash").collect()), per_kind))
     return field
 
 
@@ -364,7 +395,8 @@ def find_personal_data(docs: DataFrame, field: SpanField, *, text: str = "text")
     def spans_of(text: str) -> list[dict]:
         ruled = rule_spans(text)
         spans = sort_spans([*ruled, *added_spans(sent.value, text, ruled)])
-        return [{"kind": k, "start": a, "end": b, "ruled": (k, a, b) in ruled} for k, a, b in spans]
+        exact = set(ruled)
+        return [{"kind": k, "start": a, "end": b, "ruled": (k, a, b) in exact} for k, a, b in spans]
 
     def make(texts: list[str]) -> list[list]:
         return [[spans_of(t) for t in texts]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -56,6 +57,24 @@ def test_long_runs_take_linear_time():
         pii.stretches(text)
 
 
+def test_many_addresses_take_linear_time(field):
+    # Made-up addresses, apart from each other and side by side.
+    for gap in (" and then ", " "):
+        text = gap.join(f"a{i}@example.org" for i in range(100_000))
+        ruled = pii.rule_spans(text)
+        started = time.monotonic()
+        assert len(ruled) == 100_000 and not pii.added_spans(field, text, ruled)
+        assert time.monotonic() - started < 60
+
+
+def test_touched_stretches():
+    spans = [("ip", 2, 4), ("card", 3, 8), ("ip", 8, 9), ("phone", 12, 14), ("email", 30, 31)]
+    taken = pii.covered(spans)
+    assert taken == [(2, 9), (12, 14), (30, 31)]
+    pieces = [(0, 2), (2, 3), (5, 13), (13, 20), (20, 30)]
+    assert list(pii.touched(pieces, taken)) == [[t for t in taken if t[0] < b and a < t[1]] for a, b in pieces]
+
+
 def test_long_texts_of_numbers_leave_room_for_secrets(spark, docs):
     # Made-up price lists, each with more numbers than a whole training sample.
     prices = [(1_000 + i, " ... ".join(f"{i}.{k % 100:02}" for k in range(2_000)), 0) for i in range(60)]
