@@ -83,6 +83,27 @@ def refused_records(classified: DataFrame) -> DataFrame:
     return rows_where(classified, F.col("reject_reason").isNotNull(), REJECT_COLUMNS)
 
 
+def mend_records(refused: DataFrame) -> DataFrame:
+    """Read refused records again with two allowances, which may both apply to one.
+
+    A URL may hold commas: the first two separate the fields, and the rest is
+    the URL.  A time out of range is taken as microseconds.  All other rules
+    stay.  Returns the records with ``user_id``, ``timestamp_ms`` and ``url``, which
+    are null for those that cannot be mended.
+    """
+    staged = refused.withColumn("_fields", F.split(F.rtrim("raw", F.lit(",")), ",", 3))
+    staged = staged.withColumn("_time", parse_epoch_ms(trim_field(F.get("_fields", 1))))
+    micros = F.expr("_time DIV 1000 - IF(_time % 1000 < 0, 1, 0)")
+    staged = staged.withColumn("_ms", F.when(in_event_range(F.col("_time")), F.col("_time")).otherwise(micros))
+    good = (F.size("_fields") == 3) & in_event_range(F.col("_ms"))
+    return staged.select(
+        *refused.columns,
+        F.when(good, trim_field(F.get("_fields", 0))).alias("user_id"),
+        F.when(good, F.col("_ms")).alias("timestamp_ms"),
+        F.when(good, trim_field(F.get("_fields", 2))).alias("url"),
+    )
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each record's row once; copies of a record are equal in all columns."""
     return rows.repartition(*RECORD_ID).distinct()

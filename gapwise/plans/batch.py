@@ -177,6 +177,16 @@ def page_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.page_transitions(valid_activity(spark, data_dir))
 
 
+def page_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page is seen, opens or ends a session, and how long users stay on it."""
+    return usage.page_engagement(valid_activity(spark, data_dir))
+
+
+def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who first came on a day were active on later days."""
+    return usage.user_retention(valid_activity(spark, data_dir))
+
+
 def hourly_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most sessions open at one moment of each hour, and how many began in it."""
     return usage.peak_open_sessions(activity_sessions(spark, data_dir))
@@ -232,6 +242,30 @@ def stored_session_results(records: DataFrame, run: str) -> DataFrame:
         return store(accepted, os.path.join(run, "session_results"))
 
 
+def mended_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the quarantine with :func:`gapwise.operators.decode.mend_records`, and count sessions over all events.
+
+    Writes the quarantine, what is left of it, and the results table with the
+    mended events of each session.  It reads the records and writes new tables,
+    so replaying again leads to the same rows.
+    """
+    run = new_run_dir(spark, "mended")
+    classified = decode.classify_records(inputs.activity_records(spark, data_dir))
+    quarantine = store(decode.distinct_rows(decode.refused_records(classified)), os.path.join(run, "quarantine"))
+    replayed = store(decode.mend_records(quarantine), os.path.join(run, "replayed"))
+    replayed.where("timestamp_ms IS NULL").select(*decode.REJECT_COLUMNS).write.parquet(os.path.join(run, "quarantine_left"))
+    columns = (*decode.RECORD_ID, "user_id", "timestamp_ms")
+    mended = replayed.where("timestamp_ms IS NOT NULL").select(*columns, F.lit(True).alias("mended"))
+    events = decode.valid_events(classified).select(*columns, F.lit(False).alias("mended")).union(mended)
+    count = {"mended_clicks": S.Measure(F.count_if("mended"), F.sum, ("mended",))}
+    sessions = S.sessionize(events, FIVE_SECONDS, distinct_by=decode.RECORD_ID, measures=count)
+    rows = sessions.select("user_id", "total_clicks", "mended_clicks", F.timestamp_millis("start_ms").alias("session_start_time"))
+    with reused(rows) as kept:
+        accepted, aside = merge.split_refused(kept)
+        aside.write.parquet(os.path.join(run, "set_aside"))
+        return store(accepted, os.path.join(run, "session_results"))
+
+
 def merged_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert today's session results into the stored results table."""
     run = new_run_dir(spark, "upsert-sessions")

@@ -34,6 +34,63 @@ def test_page_transitions(spark, odd_dir, events):
     assert got == {k: (n, len(users[k])) for k, n in count.items()}
 
 
+def test_page_engagement(spark, odd_dir, events):
+    want, users = defaultdict(Counter), defaultdict(set)
+    ordered = sorted(events)
+    for before, e, after in zip([None, *ordered], ordered, [*ordered[1:], None]):
+        opens = before is None or before[0] != e[0] or e[1] - before[1] > GAP
+        ends = after is None or after[0] != e[0] or after[1] - e[1] > GAP
+        want[e[4]].update(views=1, entries=opens, exits=ends, bounces=opens and ends, viewing_ms=0 if ends else after[1] - e[1])
+        users[e[4]].add(e[0])
+    got = {r.url: r for r in batch.page_use(spark, odd_dir).collect()}
+    columns = ("views", "entries", "exits", "bounces", "viewing_ms")
+    assert {url: (len(users[url]), *[n[c] for c in columns]) for url, n in want.items()} == {url: (r.users, *[r[c] for c in columns]) for url, r in got.items()}
+
+
+def test_user_retention(spark, odd_dir, events):
+    days = defaultdict(set)
+    for user, ms, *_ in events:
+        days[user].add(ms // 86_400_000)
+    active = Counter((min(d), day - min(d)) for d in days.values() for day in d)
+    got = batch.returning_users(spark, odd_dir).select(F.unix_date("cohort_day"), "days_after", "active_users", "cohort_size").collect()
+    assert Counter(tuple(r) for r in got) == Counter((first, later, n, active[first, 0]) for (first, later), n in active.items())
+
+
+def test_mended_sessions(spark, odd_dir):
+    rows = brute.distinct_records([r.asDict() for r in inputs.activity_records(spark, odd_dir).collect()])
+    # Made-up records with times at the edge of what a long holds, in microseconds, and with commas.
+    values = ["u,-9223372036854775808,/a", "u,-1,/a", "u,1770000000000000,/a,b", " u ,5, /a,,b,, ", "u,1,", "u,,1,/a", "u,9e3,/a,b", None]
+    made = [{"value": None if v is None else v.encode(), "topic": "made", "partition": 0, "offset": i} for i, v in enumerate(values)]
+
+    def mended(value):
+        if value is None:
+            return None
+        fields = bytes(value).decode("utf-8", "replace").rstrip(",").split(",", 2)
+        if len(fields) < 3:
+            return None
+        # A URL without commas leaves the rules for user and time as they are.
+        found = brute.parse_value(",".join([*fields[:2], "x"]).encode())
+        if found == "timestamp_range":
+            found = brute.parse_value(f"{fields[0]},{int(fields[1].strip(brute.TRIM)) // 1000},x".encode())
+        return (*found[:2], fields[2].strip(brute.TRIM)) if isinstance(found, tuple) else None
+
+    refused = [r for r in rows + made if isinstance(brute.parse_value(r["value"]), str)]
+    frame = spark.createDataFrame([(i, r["value"]) for i, r in enumerate(refused)], "i int, value binary").selectExpr("i", "make_valid_utf8(CAST(value AS STRING)) AS raw")
+    got = {r.i: (r.user_id, r.timestamp_ms, r.url) for r in decode.mend_records(frame).where("timestamp_ms IS NOT NULL").collect()}
+    assert got == {i: m for i, r in enumerate(refused) if (m := mended(r["value"]))}
+
+    good = [p[:2] for r in rows if isinstance(p := brute.parse_value(r["value"]), tuple)]
+    extra = [m[:2] for r in rows if isinstance(brute.parse_value(r["value"]), str) and (m := mended(r["value"]))]
+    assert extra
+    stretches = defaultdict(list)
+    for (user, start), (end, n) in brute.sessions(good + extra, GAP).items():
+        stretches[user].append((start, end, n))
+    more = Counter((user, start) for user, ms in extra for start, end, _ in stretches[user] if start <= ms < end)
+    want = Counter((u, n, more[u, start], start) for u, found in stretches.items() if len(u) <= 255 for start, _, n in found)
+    table = batch.mended_session_results(spark, odd_dir)
+    assert Counter(tuple(r) for r in table.select("user_id", "total_clicks", "mended_clicks", F.unix_millis("session_start_time")).collect()) == want
+
+
 def test_page_transitions_across_bucket_edges(spark):
     # Made-up clicks: exactly a gap apart over an edge, in one millisecond, and too far apart.
     clicks = [("u", 59_000, 0, "/a"), ("u", 64_000, 1, "/b"), ("u", 64_000, 2, "/a"), ("u", 69_001, 3, "/c"), ("u", 59_000, 0, "/a")]
