@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gapwise.config import DEFAULT_ARRIVAL_BLOCK_MS, SessionSettings
 from gapwise.operators.decode import EVENT_COLUMNS, classify_records, distinct_rows, rows_where
 from gapwise.operators.sessions import Measure, sessionize
+from gapwise.operators.spread import spread, task_count
 
 
 def valid_with_broker_time(records: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def events_in_arrival_order(records: DataFrame, block_ms: int = DEFAULT_ARRIVAL_
     )
     # Copies of a record share its broker time and so its block: one exchange
     # on the block serves the de-duplication, the window and the block maxima.
-    events = events.repartition("_block").distinct()
+    events = spread(events, task_count(records), "_block").distinct()
     in_block = Window.partitionBy("_block").orderBy("_arrival", "partition", "offset")
     events = events.withColumn(
         "_prev_in_block", F.max("timestamp_ms").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
