@@ -159,3 +159,20 @@ def test_restarts_while_sessions_are_open_lose_nothing(spark, odd_dir):
     closed = closed.where(F.length("user_id") <= 255)
     assert restarted.count() == closed.count() > 0
     assert restarted.exceptAll(closed.select(*restarted.columns)).count() == 0
+
+
+def test_state_is_compacted_after_sessions_close(spark, tmp_path):
+    # Made-up events; the last one closes the sessions of all other users.
+    _write_batch(spark, str(tmp_path), "in", [*[(f"u{i}", BASE, "/a") for i in range(500)], ("z", BASE + 100_000, "/z")])
+    job = jobs.SessionStreamJob(
+        records=read_record_stream(spark, str(tmp_path / "in")),
+        checkpoint_dir=str(tmp_path / "checkpoints"),
+        results=jobs.results_table(spark, str(tmp_path / "results")),
+        available_now=True,
+    )
+    (query,) = job.start()
+    query.awaitTermination()
+    assert job.results.read().count() == 500
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 1
+    assert state["customMetrics"]["rocksdbTotalBytesReadByCompaction"] > 0
