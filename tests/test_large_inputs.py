@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from gapwise.operators import decode, spread
 from gapwise.operators import sessions as S
-from gapwise.operators import spread
+from gapwise.plans import batch, inputs, streams
+from gapwise.sinks.topic import as_exported_records
 
 
 def test_sessions_take_more_tasks_as_the_input_grows(spark, tmp_path, monkeypatch):
@@ -23,3 +25,24 @@ def test_sessions_take_more_tasks_as_the_input_grows(spark, tmp_path, monkeypatc
             assert tasks > 8
             assert sessions.rdd.getNumPartitions() == tasks
             assert sorted(sessions.collect()) == want
+
+
+def test_streams_of_large_inputs_take_more_tasks_and_state_partitions(spark, tmp_path, monkeypatch):
+    clicks = spark.range(5_000).select(
+        F.concat(F.lit("u"), F.col("id") % 500).alias("user_id"), (F.col("id") * 700).alias("timestamp_ms"), F.lit("/").alias("url")
+    )
+    folder = inputs.table_path(str(tmp_path), "activity_records")
+    as_exported_records(batch.encoded_events(clicks)).write.parquet(folder)
+    spark.read.parquet(folder).write.mode("append").parquet(folder)
+    records = inputs.activity_records(spark, str(tmp_path))
+    assert streams.state_partitions(spark, str(tmp_path)) is None
+    monkeypatch.setattr(spread, "TASK_INPUT_BYTES", 5_000)
+    monkeypatch.setattr(streams, "STATE_INPUT_BYTES", 5_000)
+    tasks = spread.task_count(records)
+    assert tasks > 8
+    assert streams.state_partitions(spark, str(tmp_path)) == tasks
+    distinct = decode.distinct_rows(records)
+    assert distinct.rdd.getNumPartitions() == tasks
+    assert distinct.count() == 5_000
+    want = sorted(batch.session_result_rows(spark, str(tmp_path)).collect())
+    assert sorted(streams.finalized_sessions(spark, str(tmp_path)).collect()) == want
